@@ -1,11 +1,12 @@
-"""Dense 1-based ranks over a total order, computed without a single-task window.
-
-``row_number()`` over an unpartitioned window moves every row into one task.
-Here the rows are range-partitioned and sorted by Spark, each row is tagged
-with its partition and position, the tagged rows are checkpointed so that
-tags are stable, and each partition's offset is the count of rows in earlier
-partitions of the same scope.  The offsets table has at most one row per
-partition and scope, so it is small by construction and broadcast.
+"""Dense 1-based ranks over a total order.
+
+``row_number()`` over a window moves every row of a scope into one task.  That
+is only done when the caller has counted the rows and the count is at most
+``SINGLE_TASK_ROWS``.  Otherwise the rows are range-partitioned and sorted by
+Spark, each row is tagged with its partition and position, the tagged rows are
+checkpointed so that tags are stable, and each partition's offset is the count
+of rows in earlier partitions of the same scope.  The offsets table has at most
+one row per partition and scope, so it is small by construction and broadcast.
 """
 
 from __future__ import annotations
@@ -22,18 +23,28 @@ def rank_order() -> tuple[Column, ...]:
     return (F.desc("avg_points"), F.asc_nulls_last("cuisine"))
 
 
+# Rows a single task may rank with a window function.
+SINGLE_TASK_ROWS = 2_000_000
+
+
 def rank_by(
     df: DataFrame,
     order: Sequence[Column] | None = None,
     scope: Sequence[str] = (),
     name: str = "rank",
+    counted_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order``, restarting in each scope.
 
     ``order`` must be total within a scope (the ranking uses the cuisine as the
-    last key), so ranks are deterministic.
+    last key), so ranks are deterministic.  ``counted_rows`` is an upper bound
+    of the rows of ``df`` that the caller has counted; without it, or above
+    ``SINGLE_TASK_ROWS``, the distributed method is used.
     """
     order = rank_order() if order is None else order
+    if counted_rows is not None and counted_rows <= SINGLE_TASK_ROWS:
+        w = Window.partitionBy(*[F.col(c) for c in scope]).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     ordered = df.orderBy(*[F.col(c) for c in scope], *order)
     tagged = ordered.select(
         "*",

@@ -62,16 +62,30 @@ def rank_cuisines(
     stats: DataFrame,
     max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO,
     scope: Sequence[str] = (),
+    groups: int | None = None,
 ) -> DataFrame:
     """Finish scopes from their per-cuisine counters.
 
     Keeps cuisines with at least the scope's mean reviews and a Negative share
     below ``max_negative_ratio``, adds ``avg_points`` and ranks them within the
     scope (best average first, ties by name, null last).  ``stats`` is read
-    twice (mean and filter), so pass a materialized frame.
+    more than once (count, mean and filter), so pass a materialized frame;
+    ``groups`` is its row count if the caller already has it.  For one scope
+    the mean is computed first and applied as a literal; for many scopes it is
+    a per-scope aggregate joined back.
     """
-    kept = attach_scope_mean(stats, scope).where(min_support() & negative_ratio_below(max_negative_ratio))
-    ranked = rank_by(with_average(kept.drop("mean_reviews")), rank_order(), scope)
+    if scope:
+        if groups is None:
+            groups = stats.count()
+        with_mean = attach_scope_mean(stats, scope)
+    else:
+        # One small job gives both the group count (to size the ranking) and
+        # the mean, which then enters the filter as a literal.
+        row = stats.agg(F.count(F.lit(1)).alias("g"), F.avg("total_reviews").alias("m")).first()
+        groups = row["g"]
+        with_mean = stats.withColumn("mean_reviews", F.lit(row["m"]).cast("double"))
+    kept = with_mean.where(min_support() & negative_ratio_below(max_negative_ratio))
+    ranked = rank_by(with_average(kept.drop("mean_reviews")), rank_order(), scope, counted_rows=groups)
     return ranked.select(
         *scope, "cuisine", "total_reviews", "negative_reviews", "score", "avg_points", "rank"
     )

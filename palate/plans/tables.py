@@ -201,8 +201,8 @@ FROM stats"""
 
 
 def sort_by_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stats = with_average(group_stats_op(reviews_table(spark, tables_dir)))
-    return rank_by(stats.select("cuisine", "avg_points"), rank_order())
+    stats = with_average(group_stats_op(reviews_table(spark, tables_dir))).checkpoint(eager=True)
+    return rank_by(stats.select("cuisine", "avg_points"), rank_order(), counted_rows=stats.count())
 
 
 def ranking_sql(max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO, source: str = "reviews") -> str:
@@ -288,7 +288,7 @@ FROM feed_files"""
 def feed_batch_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number feed files 0, 1, ... by arrival time, ties by path (code-point order)."""
     files = feed_files_table(spark, tables_dir).select("file_id", "path", "arrived_at")
-    ranked = rank_by(files, (F.asc("arrived_at"), F.asc("path")), name="_order")
+    ranked = rank_by(files, (F.asc("arrived_at"), F.asc("path")), name="_order", counted_rows=files.count())
     return ranked.select("file_id", "path", (F.col("_order") - 1).alias("batch_no"))
 
 

@@ -155,11 +155,14 @@ class PerBatch:
         self.write_empty = write_empty
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        stats = _counters(self.prepare(batch, batch_id)).checkpoint(eager=True)
-        stats = _reject_bad(stats, batch_id)
-        if not self.write_empty and stats.isEmpty():
-            return
-        _write(self.finish(stats), f"{self.result_dir}/batch_no={batch_id}", self.text)
+        stats = _counters(self.prepare(batch, batch_id)).persist()
+        try:
+            stats = _reject_bad(stats, batch_id)
+            if not self.write_empty and stats.isEmpty():
+                return
+            _write(self.finish(stats), f"{self.result_dir}/batch_no={batch_id}", self.text)
+        finally:
+            stats.unpersist()
 
 
 class BatchWindows:
@@ -201,10 +204,13 @@ class BatchWindows:
         if (batch_id + 1) % self.slide_batches:
             return
         window = self.ring.read(batch_id - self.window_batches + 1, batch_id).drop("batch_no")
-        merged = merge_stats(window).checkpoint(eager=True)
-        if not self.write_empty and merged.isEmpty():
-            return
-        _write(self.finish(merged), f"{self.result_dir}/window_end={batch_id}", self.text)
+        merged = merge_stats(window).persist()
+        try:
+            if merged.count() == 0 and not self.write_empty:
+                return
+            _write(self.finish(merged), f"{self.result_dir}/window_end={batch_id}", self.text)
+        finally:
+            merged.unpersist()
 
 
 class Cumulative:
@@ -225,10 +231,13 @@ class Cumulative:
             previous = self.ring.read(batch_id - 1, batch_id - 1).drop("batch_no")
             current = merge_stats(previous.unionByName(current))
         self.ring.write(current, batch_id)
-        running = self.ring.read(batch_id, batch_id).drop("batch_no")
-        if running.isEmpty():
-            return
-        _write(self.finish(running), f"{self.result_dir}/batch_no={batch_id}", False)
+        running = self.ring.read(batch_id, batch_id).drop("batch_no").persist()
+        try:
+            if running.count() == 0:
+                return
+            _write(self.finish(running), f"{self.result_dir}/batch_no={batch_id}", False)
+        finally:
+            running.unpersist()
 
 
 class TimeWindows:
@@ -281,7 +290,13 @@ class TimeWindows:
         return row["clock"] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        reviews = self.prepare(batch, batch_id)
+        reviews = self.prepare(batch, batch_id).persist()
+        try:
+            self._process(reviews, batch_id)
+        finally:
+            reviews.unpersist()
+
+    def _process(self, reviews: DataFrame, batch_id: int) -> None:
         counters = self._window_counters(reviews).select(
             "*",
             F.unix_seconds("window_start").alias("window_key"),
@@ -325,13 +340,16 @@ class TimeWindows:
         keys = sorted(r["window_key"] for r in closing.select("window_key").distinct().collect())
         for key in keys:
             window = closing.where(F.col("window_key") == key).drop("window_key", "batch_no")
-            merged = merge_stats(window.drop("window_start", "window_end")).checkpoint(eager=True)
-            out = self.finish(merged).select(
-                F.timestamp_seconds(F.lit(key)).alias("window_start"),
-                F.timestamp_seconds(F.lit(key + self.length)).alias("window_end"),
-                "*",
-            )
-            out.write.mode("overwrite").parquet(f"{self.result_dir}/window={key}")
+            merged = merge_stats(window.drop("window_start", "window_end")).persist()
+            try:
+                out = self.finish(merged).select(
+                    F.timestamp_seconds(F.lit(key)).alias("window_start"),
+                    F.timestamp_seconds(F.lit(key + self.length)).alias("window_end"),
+                    "*",
+                )
+                out.write.mode("overwrite").parquet(f"{self.result_dir}/window={key}")
+            finally:
+                merged.unpersist()
 
 
 class BatchLines:
