@@ -63,6 +63,7 @@ def rank_cuisines(
     max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO,
     scope: Sequence[str] = (),
     groups: int | None = None,
+    mean: float | None = None,
 ) -> DataFrame:
     """Finish scopes from their per-cuisine counters.
 
@@ -70,7 +71,8 @@ def rank_cuisines(
     below ``max_negative_ratio``, adds ``avg_points`` and ranks them within the
     scope (best average first, ties by name, null last).  ``stats`` is read
     more than once (count, mean and filter), so pass a materialized frame;
-    ``groups`` is its row count if the caller already has it.  For one scope
+    ``groups`` and ``mean`` are its row count and mean reviews per cuisine if
+    the caller already has them (see :func:`scope_profile`).  For one scope
     the mean is computed first and applied as a literal; for many scopes it is
     a per-scope aggregate joined back.
     """
@@ -79,11 +81,9 @@ def rank_cuisines(
             groups = stats.count()
         with_mean = attach_scope_mean(stats, scope)
     else:
-        # One small job gives both the group count (to size the ranking) and
-        # the mean, which then enters the filter as a literal.
-        row = stats.agg(F.count(F.lit(1)).alias("g"), F.avg("total_reviews").alias("m")).first()
-        groups = row["g"]
-        with_mean = stats.withColumn("mean_reviews", F.lit(row["m"]).cast("double"))
+        if groups is None or mean is None:
+            groups, mean = scope_profile(stats)
+        with_mean = stats.withColumn("mean_reviews", F.lit(mean).cast("double"))
     kept = with_mean.where(min_support() & negative_ratio_below(max_negative_ratio))
     ranked = rank_by(with_average(kept.drop("mean_reviews")), rank_order(), scope, counted_rows=groups)
     return ranked.select(
@@ -91,6 +91,14 @@ def rank_cuisines(
     )
 
 
+def scope_profile(stats: DataFrame) -> tuple[int, float | None]:
+    """Number of cuisines and mean reviews per cuisine of one scope, in one
+    small job: the count sizes the ranking, the mean enters the filter as a
+    literal."""
+    row = stats.agg(F.count(F.lit(1)).alias("g"), F.avg("total_reviews").alias("m")).first()
+    return row["g"], row["m"]
+
+
 def scope_summary(stats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per scope: ``row_count``, ``group_count`` (null counted) and ``mean_reviews``."""
     return stats.groupBy(*scope).agg(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from palate.functions.labels import NEGATIVE, POSITIVE
-from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines, scope_summary
+from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines, scope_profile, scope_summary
 from palate.operators.stats import STAT_COLUMNS, group_stats, merge_stats
 from palate.operators.windows import assign_time_windows
 from palate.sources.json_lines import parse_review_lines
@@ -79,7 +79,12 @@ def strict_reviews_from_lines(batch: DataFrame, batch_id: int) -> DataFrame:
 
 def ranking(max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO) -> Finish:
     """The cuisine ranking of the scope."""
-    return lambda stats: rank_cuisines(stats, max_negative_ratio)
+
+    def finish(stats: DataFrame) -> DataFrame:
+        groups, mean = scope_profile(stats)
+        return rank_cuisines(stats, max_negative_ratio, groups=groups, mean=mean)
+
+    return finish
 
 
 def totals(stats: DataFrame) -> DataFrame:
@@ -385,14 +390,21 @@ class BatchLines:
 # --- runners --------------------------------------------------------------------------
 
 
-def run_available(stream: DataFrame, handler, checkpoint_dir: str, name: str | None = None) -> StreamingQuery:
-    """Process every file available now, batch by batch, then stop."""
+def run_available(
+    stream: DataFrame, handler, checkpoint_dir: str, name: str | None = None, input_ended: bool = True
+) -> StreamingQuery:
+    """Process every file available now, batch by batch, then stop.
+
+    With ``input_ended`` (no more files will come) handlers that hold open
+    scopes (time windows) close them; pass ``False`` for a stop that will be
+    resumed from the checkpoint.
+    """
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    if hasattr(handler, "flush"):
+    if input_ended and hasattr(handler, "flush"):
         handler.flush()
     return query
 
