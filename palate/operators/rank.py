@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from palate.session import materialize
+
 
 def rank_order() -> tuple[Column, ...]:
     """Ranking order of cuisines: best average first, ties by name in
@@ -46,11 +48,13 @@ def rank_by(
         w = Window.partitionBy(*[F.col(c) for c in scope]).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     ordered = df.orderBy(*[F.col(c) for c in scope], *order)
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_rank_part"),
-        F.monotonically_increasing_id().alias("_rank_pos"),
-    ).checkpoint(eager=True)
+    tagged = materialize(
+        ordered.select(
+            "*",
+            F.spark_partition_id().alias("_rank_part"),
+            F.monotonically_increasing_id().alias("_rank_pos"),
+        )
+    )
     blocks = tagged.groupBy("_rank_part", *scope).agg(
         F.min("_rank_pos").alias("_rank_first"),
         F.count(F.lit(1)).alias("_rank_n"),

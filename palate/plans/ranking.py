@@ -2,7 +2,7 @@
 
 ``rank_reviews`` is the whole analysis for one or many scopes: per-cuisine
 counters, scope mean, both filters, average and rank.  The counters are
-checkpointed once (one row per scope and cuisine), so the input is scanned a
+materialized once (one row per scope and cuisine), so the input is scanned a
 single time although the mean and the filter both read the counters.
 """
 
@@ -16,6 +16,7 @@ from palate.operators.dedup import first_deliveries
 from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines
 from palate.operators.stats import group_stats
 from palate.sources.json_lines import infer_json_fields, read_review_lines, scan_review_json
+from palate.session import materialize
 from palate.sources.reviews import read_reviews
 from palate.sources.sinks import write_ranking_text
 
@@ -28,7 +29,7 @@ def rank_reviews(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """Rank the cuisines of each scope of ``reviews``."""
-    stats = group_stats(reviews, scope).checkpoint(eager=True)
+    stats = materialize(group_stats(reviews, scope))
     return rank_cuisines(stats, max_negative_ratio, scope)
 
 
@@ -79,7 +80,7 @@ def ranking_inferred_job(
     label = F.col("evaluation").cast("string") if "evaluation" in names else F.lit(None).cast("string")
     points = F.col("points").try_cast("double") if "points" in names else F.lit(None).cast("double")
     reviews = inferred.select(cuisine.alias("cuisine"), label.alias("evaluation"), points.alias("points"))
-    stats = reviews.groupBy("cuisine").agg(
+    stats = materialize(reviews.groupBy("cuisine").agg(
         F.count(F.lit(1)).alias("total_reviews"),
         F.count_if(F.col("evaluation") == "Negative").alias("negative_reviews"),
         F.coalesce(
@@ -90,7 +91,7 @@ def ranking_inferred_job(
             ),
             F.lit(0.0),
         ).alias("score"),
-    ).checkpoint(eager=True)
+    ))
     ranked = rank_cuisines(stats, max_negative_ratio)
     write_ranking_text(ranked, result_dir)
     return ranked

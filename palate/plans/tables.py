@@ -24,7 +24,7 @@ from palate.operators.scope import (
 from palate.operators.stats import group_stats as group_stats_op
 from palate.operators.stats import with_average
 from palate.plans.ranking import rank_first_deliveries, rank_reviews, ranking_batch_job
-from palate.session import fresh_dir
+from palate.session import fresh_dir, materialize
 from palate.sources.json_lines import parse_review_lines, typed_reviews
 from palate.sources.lines import read_numbered_text
 from palate.sources.reviews import project_fields as project_fields_op
@@ -159,7 +159,7 @@ FROM stats"""
 
 
 def attach_scope_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stats = group_stats_op(reviews_table(spark, tables_dir)).checkpoint(eager=True)
+    stats = materialize(group_stats_op(reviews_table(spark, tables_dir)))
     return with_average(attach_scope_mean(stats)).select(
         "cuisine", "total_reviews", "negative_reviews", "score", "avg_points", "mean_reviews"
     )
@@ -173,7 +173,7 @@ WHERE total_reviews >= (SELECT avg(total_reviews) FROM stats)"""
 
 
 def filter_min_support(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stats = group_stats_op(reviews_table(spark, tables_dir)).checkpoint(eager=True)
+    stats = materialize(group_stats_op(reviews_table(spark, tables_dir)))
     return keep_min_support(stats).select("cuisine", "total_reviews")
 
 
@@ -201,7 +201,7 @@ FROM stats"""
 
 
 def sort_by_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stats = with_average(group_stats_op(reviews_table(spark, tables_dir))).checkpoint(eager=True)
+    stats = materialize(with_average(group_stats_op(reviews_table(spark, tables_dir))))
     return rank_by(stats.select("cuisine", "avg_points"), rank_order(), counted_rows=stats.count())
 
 
@@ -323,9 +323,9 @@ def quarantine_lines(lines: DataFrame, good_path: str, bad_path: str, keep=("fil
     """Split non-blank lines into typed reviews (``good_path``) and corrupt
     lines with a reason (``bad_path``); each line lands in exactly one.
 
-    The lines are parsed once and checkpointed; both tables are written from it.
+    The lines are parsed once and materialized; both tables are written from it.
     """
-    parsed = parse_review_lines(lines, keep=keep).checkpoint(eager=True)
+    parsed = materialize(parse_review_lines(lines, keep=keep))
     typed_reviews(parsed.where(~F.col("corrupt")), keep=keep).write.mode("overwrite").parquet(good_path)
     reason = F.when(F.col("malformed"), F.lit("malformed")).otherwise(F.lit("wrong_type"))
     parsed.where(F.col("corrupt")).select(*keep, "line", reason.alias("reason")).write.mode("overwrite").parquet(

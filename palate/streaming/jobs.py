@@ -29,6 +29,7 @@ from palate.functions.labels import NEGATIVE, POSITIVE
 from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines, scope_profile, scope_summary
 from palate.operators.stats import STAT_COLUMNS, group_stats, merge_stats
 from palate.operators.windows import assign_time_windows
+from palate.session import materialize
 from palate.sources.json_lines import parse_review_lines
 from palate.sources.sinks import write_ranking_text
 from palate.streaming.state import BatchRing
@@ -378,9 +379,9 @@ class BatchLines:
         if self.numbered:
             out = number_lines(tagged).select(F.col("_file_name").alias("file_name"), "line_no", "line")
         else:
-            counts = tagged.groupBy(F.col("_file_name").alias("file_name")).agg(
-                F.count(F.lit(1)).alias("lines")
-            ).checkpoint(eager=True)
+            counts = materialize(
+                tagged.groupBy(F.col("_file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("lines"))
+            )
             if counts.isEmpty():
                 counts = counts.sparkSession.createDataFrame([(None, 0)], "file_name STRING, lines BIGINT")
             out = counts
