@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from palate.functions.labels import NEGATIVE, POSITIVE, is_negative
 from palate.operators.dedup import first_deliveries
 from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines
 from palate.operators.stats import group_stats
@@ -69,29 +71,30 @@ def ranking_inferred_job(
 
     The three fields are taken as inference typed them: a ``points`` field
     with a fractional value is inferred as a double and a quoted one makes it
-    a string, so scores may be doubles.  Points that are not numbers count 0;
-    lines that are not objects are neutral reviews of the null group.
+    a string, so the score is a double; points that do not read as numbers
+    count 0.  Lines that are not objects are neutral reviews of the null group.
     """
-    from pyspark.sql import functions as F
-
     inferred = spark.read.options(allowSingleQuotes="false", lineSep="\n").json(folder)
     names = set(inferred.columns)
-    cuisine = F.col("cuisine").cast("string") if "cuisine" in names else F.lit(None).cast("string")
-    label = F.col("evaluation").cast("string") if "evaluation" in names else F.lit(None).cast("string")
-    points = F.col("points").try_cast("double") if "points" in names else F.lit(None).cast("double")
-    reviews = inferred.select(cuisine.alias("cuisine"), label.alias("evaluation"), points.alias("points"))
-    stats = materialize(reviews.groupBy("cuisine").agg(
-        F.count(F.lit(1)).alias("total_reviews"),
-        F.count_if(F.col("evaluation") == "Negative").alias("negative_reviews"),
-        F.coalesce(
-            F.sum(
-                F.when(F.col("evaluation") == "Positive", F.col("points")).when(
-                    F.col("evaluation") == "Negative", -F.col("points")
-                )
-            ),
-            F.lit(0.0),
-        ).alias("score"),
-    ))
+
+    def field(name: str, kind: str):
+        return F.col(name).try_cast(kind) if name in names else F.lit(None).cast(kind)
+
+    reviews = inferred.select(
+        field("cuisine", "string").alias("cuisine"),
+        field("evaluation", "string").alias("evaluation"),
+        field("points", "double").alias("points"),
+    )
+    signed = F.when(F.col("evaluation") == POSITIVE, F.col("points")).when(
+        F.col("evaluation") == NEGATIVE, -F.col("points")
+    )
+    stats = materialize(
+        reviews.groupBy("cuisine").agg(
+            F.count(F.lit(1)).alias("total_reviews"),
+            F.count_if(is_negative()).alias("negative_reviews"),
+            F.coalesce(F.sum(signed), F.lit(0.0)).alias("score"),
+        )
+    )
     ranked = rank_cuisines(stats, max_negative_ratio)
     write_ranking_text(ranked, result_dir)
     return ranked

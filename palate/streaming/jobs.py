@@ -283,6 +283,10 @@ class TimeWindows:
         self.length = length_seconds
         self.slide = slide_seconds or length_seconds
         self.prepare = prepare
+        # The clock of the last batch this handler processed; the clock table
+        # is the source of truth after a restart.
+        self._last_batch: int | None = None
+        self._last_clock: int | None = None
 
     def _window_counters(self, reviews: DataFrame) -> DataFrame:
         slide = f"{self.slide} seconds" if self.slide != self.length else None
@@ -314,12 +318,11 @@ class TimeWindows:
             .partitionBy("window_key", "batch_no")
             .parquet(self.windows_path)
         )
-        previous = self._clock_at(batch_id - 1)
-        latest = F.max(F.unix_micros("file_time"))
-        if previous is not None:
-            latest = F.greatest(latest, F.lit(previous).cast("bigint"))
-        self.clock.write(reviews.agg(latest.alias("clock")), batch_id)
-        now = self._clock_at(batch_id)
+        previous = self._last_clock if self._last_batch == batch_id - 1 else self._clock_at(batch_id - 1)
+        latest = reviews.agg(F.max(F.unix_micros("file_time"))).first()[0]
+        now = max((t for t in (previous, latest) if t is not None), default=None)
+        self.clock.write(self.spark.createDataFrame([(now,)], "clock BIGINT"), batch_id)
+        self._last_batch, self._last_clock = batch_id, now
         if now is not None:
             self._close(after=previous, upto=now)
 
