@@ -14,7 +14,9 @@ Handlers differ in their scope:
 
 Each handler turns the micro-batch into reviews (``prepare``), aggregates it
 into per-cuisine counters, and for every scope that completes calls
-``finish(counters) -> DataFrame`` and replaces that scope's folder.
+``finish(counters, profile) -> DataFrame`` and replaces that scope's folder;
+``profile`` is the scope's number of cuisines and mean reviews per cuisine,
+computed once by the handler.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ from palate.sources.sinks import write_ranking_text
 from palate.streaming.state import BatchRing
 
 Prepare = Callable[[DataFrame, int], DataFrame]
-Finish = Callable[[DataFrame], DataFrame]
+Profile = tuple[int, "float | None"]
+Finish = Callable[[DataFrame, Profile], DataFrame]
 
 PARTIALS_SCHEMA = (
     "cuisine STRING, total_reviews BIGINT, negative_reviews BIGINT, score BIGINT, batch_no BIGINT"
@@ -81,29 +84,34 @@ def strict_reviews_from_lines(batch: DataFrame, batch_id: int) -> DataFrame:
 def ranking(max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO) -> Finish:
     """The cuisine ranking of the scope."""
 
-    def finish(stats: DataFrame) -> DataFrame:
-        groups, mean = scope_profile(stats)
+    def finish(stats: DataFrame, profile: Profile) -> DataFrame:
+        groups, mean = profile
         return rank_cuisines(stats, max_negative_ratio, groups=groups, mean=mean)
 
     return finish
 
 
-def totals(stats: DataFrame) -> DataFrame:
+def totals(stats: DataFrame, profile: Profile | None = None) -> DataFrame:
     """The scope's per-cuisine counters, unfiltered."""
     return stats.select("cuisine", *STAT_COLUMNS)
 
 
-def summary(stats: DataFrame) -> DataFrame:
+def summary(stats: DataFrame, profile: Profile | None = None) -> DataFrame:
     """Rows, cuisines and mean reviews per cuisine of the scope."""
     return scope_summary(stats)
 
 
 def kept_count(max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO) -> Finish:
     """How many cuisines of the scope the ranking keeps (possibly 0)."""
-    return lambda stats: rank_cuisines(stats, max_negative_ratio).agg(F.count(F.lit(1)).alias("kept"))
+    def finish(stats: DataFrame, profile: Profile) -> DataFrame:
+        groups, mean = profile
+        ranked = rank_cuisines(stats, max_negative_ratio, groups=groups, mean=mean)
+        return ranked.agg(F.count(F.lit(1)).alias("kept"))
+
+    return finish
 
 
-def review_count(stats: DataFrame) -> DataFrame:
+def review_count(stats: DataFrame, profile: Profile | None = None) -> DataFrame:
     """The number of reviews in the scope (0 for an empty one)."""
     return stats.agg(F.coalesce(F.sum("total_reviews"), F.lit(0)).cast("bigint").alias("reviews"))
 
@@ -164,9 +172,10 @@ class PerBatch:
         stats = _counters(self.prepare(batch, batch_id)).persist()
         try:
             stats = _reject_bad(stats, batch_id)
-            if not self.write_empty and stats.isEmpty():
+            profile = scope_profile(stats)
+            if profile[0] == 0 and not self.write_empty:
                 return
-            _write(self.finish(stats), f"{self.result_dir}/batch_no={batch_id}", self.text)
+            _write(self.finish(stats, profile), f"{self.result_dir}/batch_no={batch_id}", self.text)
         finally:
             stats.unpersist()
 
@@ -212,9 +221,10 @@ class BatchWindows:
         window = self.ring.read(batch_id - self.window_batches + 1, batch_id).drop("batch_no")
         merged = merge_stats(window).persist()
         try:
-            if merged.count() == 0 and not self.write_empty:
+            profile = scope_profile(merged)
+            if profile[0] == 0 and not self.write_empty:
                 return
-            _write(self.finish(merged), f"{self.result_dir}/window_end={batch_id}", self.text)
+            _write(self.finish(merged, profile), f"{self.result_dir}/window_end={batch_id}", self.text)
         finally:
             merged.unpersist()
 
@@ -239,9 +249,10 @@ class Cumulative:
         self.ring.write(current, batch_id)
         running = self.ring.read(batch_id, batch_id).drop("batch_no").persist()
         try:
-            if running.count() == 0:
+            profile = scope_profile(running)
+            if profile[0] == 0:
                 return
-            _write(self.finish(running), f"{self.result_dir}/batch_no={batch_id}", False)
+            _write(self.finish(running, profile), f"{self.result_dir}/batch_no={batch_id}", False)
         finally:
             running.unpersist()
 
@@ -351,7 +362,7 @@ class TimeWindows:
             window = closing.where(F.col("window_key") == key).drop("window_key", "batch_no")
             merged = merge_stats(window.drop("window_start", "window_end")).persist()
             try:
-                out = self.finish(merged).select(
+                out = self.finish(merged, scope_profile(merged)).select(
                     F.timestamp_seconds(F.lit(key)).alias("window_start"),
                     F.timestamp_seconds(F.lit(key + self.length)).alias("window_end"),
                     "*",
