@@ -44,7 +44,7 @@ def feed_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/feed_lines.parquet")
 
 
-# Per-cuisine counters in SQL: the building block of the reference queries.
+# Per-cuisine counters in SQL: the building block of the SQL statements below.
 STATS_CTE_SQL = """stats AS (
   SELECT cuisine,
          count(*) AS total_reviews,

@@ -402,6 +402,86 @@ class BatchLines:
         out.write.mode("overwrite").parquet(path)
 
 
+def watermarked_window_counters(
+    stream: DataFrame,
+    length_seconds: int = 40,
+    slide_seconds: int | None = None,
+    delay: str = "0 seconds",
+    prepare: Prepare | None = None,
+) -> DataFrame:
+    """Per-window, per-cuisine counters kept in Spark's state store.
+
+    For streams that never end: the watermark on the arrival time bounds the
+    state, and in append mode a window's counters are emitted once, all
+    cuisines together, when a later file moves the watermark past its end.
+    The last window is held until then.  ``prepare`` turns stream rows into
+    reviews (for text feeds, :func:`reviews_from_lines` works row by row).
+    """
+    reviews = prepare(stream, -1) if prepare else stream
+    slide = f"{slide_seconds} seconds" if slide_seconds and slide_seconds != length_seconds else None
+    window = F.window("file_time", f"{length_seconds} seconds", slide)
+    counters = (
+        reviews.withWatermark("file_time", delay)
+        .groupBy(window.alias("w"), "cuisine")
+        .agg(
+            F.count(F.lit(1)).alias("total_reviews"),
+            F.count_if(F.col("evaluation") == NEGATIVE).alias("negative_reviews"),
+            F.coalesce(
+                F.sum(F.when(F.col("evaluation") == POSITIVE, F.col("points")).when(
+                    F.col("evaluation") == NEGATIVE, -F.col("points")
+                )),
+                F.lit(0),
+            ).cast("bigint").alias("score"),
+        )
+    )
+    return counters.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cuisine", *STAT_COLUMNS
+    )
+
+
+class ClosedWindows:
+    """``foreachBatch`` handler for :func:`watermarked_window_counters` in
+    append mode: every micro-batch holds whole closed windows, each finished
+    and written to ``<result_dir>/window=<start epoch second>``."""
+
+    def __init__(self, result_dir: str, finish: Finish):
+        self.result_dir = result_dir.rstrip("/")
+        self.finish = finish
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        closed = batch.persist()
+        try:
+            keys = sorted(
+                (r["k"], r["e"])
+                for r in closed.select(
+                    F.unix_seconds("window_start").alias("k"), F.unix_seconds("window_end").alias("e")
+                ).distinct().collect()
+            )
+            for key, end in keys:
+                window = closed.where(F.unix_seconds("window_start") == key).select("cuisine", *STAT_COLUMNS)
+                out = self.finish(window, scope_profile(window)).select(
+                    F.timestamp_seconds(F.lit(key)).alias("window_start"),
+                    F.timestamp_seconds(F.lit(end)).alias("window_end"),
+                    "*",
+                )
+                out.write.mode("overwrite").parquet(f"{self.result_dir}/window={key}")
+        finally:
+            closed.unpersist()
+
+
+def run_watermarked(counters: DataFrame, handler: ClosedWindows, checkpoint_dir: str) -> StreamingQuery:
+    """Run watermarked window counters over every available file (append mode)."""
+    query = (
+        counters.writeStream.outputMode("append")
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
 # --- runners --------------------------------------------------------------------------
 
 
