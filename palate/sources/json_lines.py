@@ -141,11 +141,21 @@ def infer_json_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The schema Spark infers for a JSON-lines folder, one row per field.
 
     Inference samples nothing: it reads every line.  Timestamps are not
-    inferred, so time-like text stays a string.
+    inferred, so time-like text stays a string.  ``_corrupt_record`` is listed
+    when some non-blank line is not a JSON object.
     """
     reader = spark.read.options(
         allowSingleQuotes="false", prefersDecimal="false", inferTimestamp="false", lineSep="\n"
     )
     schema = reader.json(folder).schema
     rows = [(f.name, f.dataType.simpleString().upper()) for f in schema.fields]
+    names = {name for name, _ in rows}
+    if CORRUPT_COLUMN not in names:
+        # Inference reads a bare ``null`` line as an empty record; it is still
+        # not a JSON object, so the folder holds a corrupt record.
+        lines = read_review_lines(spark, folder)
+        probe = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())])
+        not_object = F.from_json(F.col("line"), probe, JSON_OPTIONS)[CORRUPT_COLUMN].isNotNull()
+        if not lines.where(~is_blank("line") & not_object).isEmpty():
+            rows.append((CORRUPT_COLUMN, "STRING"))
     return spark.createDataFrame(rows, "field string, type string")

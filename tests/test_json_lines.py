@@ -66,3 +66,38 @@ def test_strict_parse_fails(lines):
         fail_on_corrupt(parsed).collect()
     clean = parsed.where("not corrupt")
     assert fail_on_corrupt(clean).count() == clean.count()
+
+
+def test_schema_inference_and_inferred_ranking(spark, scratch):
+    import os
+
+    from palate.plans.ranking import infer_json_fields, ranking_inferred_job
+
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(folder)
+    # made-up review lines: one fractional and one quoted points value, a
+    # non-object line and a blank one
+    lines = [
+        '{"cuisine":"A","evaluation":"Positive","points":4,"ok":true}',
+        '{"cuisine":"A","evaluation":"Positive","points":2.5,"ok":false}',
+        '{"cuisine":"B","evaluation":"Negative","points":1,"note":null}',
+        '{"cuisine":"B","evaluation":"Positive","rating":"7"}',
+        "null",
+        "",
+    ]
+    with open(os.path.join(folder, "part-0.json"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = {r.field: r.type for r in infer_json_fields(spark, folder).collect()}
+    assert got == {
+        "_corrupt_record": "STRING",
+        "cuisine": "STRING",
+        "evaluation": "STRING",
+        "points": "DOUBLE",
+        "ok": "BOOLEAN",
+        "note": "STRING",
+        "rating": "STRING",
+    }
+    ranked = ranking_inferred_job(spark, folder, os.path.join(scratch, "out"), 10.0)
+    rows = {r.cuisine: (r.total_reviews, r.score) for r in ranked.collect()}
+    # mean is 5 reviews / 3 groups (A, B and the null group of the non-object line)
+    assert rows == {"A": (2, 6.5), "B": (2, -1.0)}
