@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def has_checkpoint_dir(spark: SparkSession) -> bool:
     sc = spark.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isDefined():
+    if sc.getCheckpointDir() is not None:
         return True
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -43,13 +43,13 @@ def materialize(df: DataFrame) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; raises if none is configured."""
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current is not None:
+        return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-        return sc._jsc.sc().getCheckpointDir().get()
+        return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach)")
 
 

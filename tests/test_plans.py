@@ -1,5 +1,7 @@
 """Plan shape and properties of the analysis on the smallest tables."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -13,7 +15,10 @@ COLS = ["cuisine", "total_reviews", "negative_reviews", "score", "avg_points", "
 
 
 def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue().split("== Physical Plan ==")[-1]
 
 
 @pytest.fixture(scope="module")
