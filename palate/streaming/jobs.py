@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from palate.functions.labels import NEGATIVE, POSITIVE
+from palate.functions.labels import NEGATIVE, POSITIVE, is_negative, signed_points
 from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines, scope_profile, scope_summary
-from palate.operators.stats import STAT_COLUMNS, group_stats, merge_stats
+from palate.operators.stats import STAT_COLUMNS, merge_stats
 from palate.operators.windows import assign_time_windows
 from palate.session import materialize
 from palate.sources.json_lines import parse_review_lines
@@ -103,6 +103,7 @@ def summary(stats: DataFrame, profile: Profile | None = None) -> DataFrame:
 
 def kept_count(max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO) -> Finish:
     """How many cuisines of the scope the ranking keeps (possibly 0)."""
+
     def finish(stats: DataFrame, profile: Profile) -> DataFrame:
         groups, mean = profile
         ranked = rank_cuisines(stats, max_negative_ratio, groups=groups, mean=mean)
@@ -126,8 +127,6 @@ def _write(out: DataFrame, path: str, text: bool) -> None:
 def _counters(reviews: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Per-cuisine counters, plus the count of unreadable lines when the
     reviews carry a ``_bad`` flag (one aggregation, one scan)."""
-    from palate.functions.labels import is_negative, signed_points
-
     aggs = [
         F.count(F.lit(1)).alias("total_reviews"),
         F.count_if(is_negative()).alias("negative_reviews"),
@@ -425,13 +424,8 @@ def watermarked_window_counters(
         .groupBy(window.alias("w"), "cuisine")
         .agg(
             F.count(F.lit(1)).alias("total_reviews"),
-            F.count_if(F.col("evaluation") == NEGATIVE).alias("negative_reviews"),
-            F.coalesce(
-                F.sum(F.when(F.col("evaluation") == POSITIVE, F.col("points")).when(
-                    F.col("evaluation") == NEGATIVE, -F.col("points")
-                )),
-                F.lit(0),
-            ).cast("bigint").alias("score"),
+            F.count_if(is_negative()).alias("negative_reviews"),
+            F.coalesce(F.sum(signed_points()), F.lit(0)).cast("bigint").alias("score"),
         )
     )
     return counters.select(
