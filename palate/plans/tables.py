@@ -319,21 +319,32 @@ def parse_json_failfast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fail_on_corrupt(parsed, what=where).select(*PARSED_COLUMNS)
 
 
-def quarantine_lines(lines: DataFrame, good_path: str, bad_path: str, keep=("file_id", "line_no")) -> None:
-    """Split non-blank lines into typed reviews (``good_path``) and corrupt
-    lines with a reason (``bad_path``); each line lands in exactly one.
-
-    The lines are parsed once and materialized; both tables are written from it.
+def quarantine_lines(lines: DataFrame, out_dir: str, keep=("file_id", "line_no")) -> tuple[str, str]:
+    """Split non-blank lines into typed reviews and corrupt lines with a
+    reason, in one pass: one write partitioned by outcome, so each line lands
+    in exactly one of ``<out_dir>/outcome=good`` (the typed review fields) and
+    ``<out_dir>/outcome=quarantined`` (the line text and its reason).
+
+    ``reason`` is ``malformed`` for a line that is not a JSON object and
+    ``wrong_type`` for an object with a mistyped or unreadable field.  Returns
+    the two folders.
     """
-    parsed = materialize(parse_review_lines(lines, keep=keep))
-    typed_reviews(parsed.where(~F.col("corrupt")), keep=keep).write.mode("overwrite").parquet(good_path)
-    reason = F.when(F.col("malformed"), F.lit("malformed")).otherwise(F.lit("wrong_type"))
-    parsed.where(F.col("corrupt")).select(*keep, "line", reason.alias("reason")).write.mode("overwrite").parquet(
-        bad_path
+    parsed = parse_review_lines(lines, keep=keep)
+    corrupt = F.col("corrupt")
+    reason = F.when(F.col("malformed"), F.lit("malformed")).when(corrupt, F.lit("wrong_type"))
+    fields = [f for f in typed_reviews(parsed, keep=keep).columns if f not in keep]
+    out = parsed.select(
+        *keep,
+        *[F.when(~corrupt, F.col(f)).alias(f) for f in fields],
+        F.when(corrupt, F.col("line")).alias("line"),
+        reason.alias("reason"),
+        F.when(corrupt, F.lit("quarantined")).otherwise(F.lit("good")).alias("outcome"),
     )
+    out.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    return f"{out_dir}/outcome=good", f"{out_dir}/outcome=quarantined"
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = fresh_dir(spark, "quarantine")
-    quarantine_lines(feed_lines_table(spark, tables_dir), f"{base}/reviews", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine").select("file_id", "line_no", "line", "reason")
+    _, quarantined = quarantine_lines(feed_lines_table(spark, tables_dir), fresh_dir(spark, "quarantine"))
+    schema = "file_id BIGINT, line_no BIGINT, line STRING, reason STRING"
+    return spark.read.schema(schema).parquet(quarantined)

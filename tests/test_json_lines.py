@@ -51,9 +51,11 @@ def test_flags_and_fields(lines):
 
 
 def test_quarantine_splits_every_line_once(spark, lines, scratch):
-    quarantine_lines(lines, f"{scratch}/good", f"{scratch}/bad", keep=("line_no",))
-    good = spark.read.parquet(f"{scratch}/good")
-    bad = {r.line_no: r.reason for r in spark.read.parquet(f"{scratch}/bad").collect()}
+    good_dir, bad_dir = quarantine_lines(lines, f"{scratch}/split", keep=("line_no",))
+    good = spark.read.parquet(good_dir)
+    bad = {r.line_no: r.reason for r in spark.read.parquet(bad_dir).collect()}
+    assert {r.cuisine for r in good.collect()} == {"A", None}
+    assert set(good.columns) >= {"review_id", "cuisine", "evaluation", "points", "reviewed_at", "comment"}
     non_blank = {i for i, (_, c, _) in enumerate(LINES) if c is not None}
     assert {r.line_no for r in good.collect()} | set(bad) == non_blank
     assert not ({r.line_no for r in good.collect()} & set(bad))
