@@ -333,9 +333,16 @@ class TimeWindows:
         now = max((t for t in (previous, latest) if t is not None), default=None)
         self.clock.write(self.spark.createDataFrame([(now,)], "clock BIGINT"), batch_id)
         self._last_batch, self._last_clock = batch_id, now
-        if now is not None:
+        if now is not None and previous is not None and self._an_end_between(previous, now):
             self._close(after=previous, upto=now)
 
+    def _an_end_between(self, after: int, upto: int) -> bool:
+        """Whether some window end ``k * slide + length`` lies in ``(after, upto]``
+        (microseconds).  A row always lies before the end of its windows, so
+        nothing closes on the first clock reading."""
+        slide, length = self.slide * 1_000_000, self.length * 1_000_000
+        return (upto - length) // slide > (after - length) // slide
+
     def flush(self) -> None:
         """Close every window still open; call once the input has ended."""
         try:
