@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -261,18 +261,22 @@ class TimeWindows:
     ``[start, start + length)`` for starts at multiples of ``slide`` (default
     ``length``) since the epoch.
 
-    Each batch replaces its counters per window it touches, partitioned by
-    window and batch.  The clock is the latest arrival seen (epoch
-    microseconds), kept per batch in a two-slot ring; a window closes when the
-    clock reaches its end, and :meth:`flush` closes the rest once the input has
-    ended.  A closed window with reviews replaces
+    State is the running per-cuisine totals of the open windows, in a two-slot
+    ring: batch ``b`` reads ``b - 1``'s totals, adds its own counters, drops
+    windows that closed earlier and replaces its slot, so state holds only
+    open windows and a retried batch rewrites the same slot.  The clock is the
+    latest arrival seen (epoch microseconds), kept per batch in another
+    two-slot ring.  A window closes when the clock passes its end plus
+    ``lateness_seconds``; :meth:`flush` closes the rest once the input has
+    ended.  Rows arriving for a window that has already closed are not
+    counted, as with a watermark.  A closed window with reviews replaces
     ``<result_dir>/window=<start epoch second>``.
     """
 
     CLOCK_SCHEMA = "clock BIGINT, batch_no BIGINT"
     STATE_SCHEMA = (
-        "window_start TIMESTAMP, window_end TIMESTAMP, cuisine STRING, total_reviews BIGINT, "
-        "negative_reviews BIGINT, score BIGINT, window_key BIGINT, batch_no BIGINT"
+        "window_key BIGINT, cuisine STRING, total_reviews BIGINT, negative_reviews BIGINT, "
+        "score BIGINT, batch_no BIGINT"
     )
 
     def __init__(
@@ -284,14 +288,17 @@ class TimeWindows:
         length_seconds: int = 40,
         slide_seconds: int | None = None,
         prepare: Prepare = reviews_as_is,
+        lateness_seconds: int = 0,
     ):
         self.spark = spark
-        self.windows_path = f"{state_dir.rstrip('/')}/windows"
-        self.clock = BatchRing(spark, f"{state_dir.rstrip('/')}/clock", 2, self.CLOCK_SCHEMA)
+        base = state_dir.rstrip("/")
+        self.open_windows = BatchRing(spark, f"{base}/open_windows", 2, self.STATE_SCHEMA)
+        self.clock = BatchRing(spark, f"{base}/clock", 2, self.CLOCK_SCHEMA)
         self.result_dir = result_dir.rstrip("/")
         self.finish = finish
         self.length = length_seconds
         self.slide = slide_seconds or length_seconds
+        self.lateness = lateness_seconds
         self.prepare = prepare
         # The clock of the last batch this handler processed; the clock table
         # is the source of truth after a restart.
@@ -301,7 +308,11 @@ class TimeWindows:
     def _window_counters(self, reviews: DataFrame) -> DataFrame:
         slide = f"{self.slide} seconds" if self.slide != self.length else None
         windowed = assign_time_windows(reviews, "file_time", f"{self.length} seconds", slide)
-        return _counters(windowed, ("window_start", "window_end"))
+        return _counters(windowed.withColumn("window_key", F.unix_seconds("window_start")), ("window_key",))
+
+    def _closes_at(self) -> Column:
+        """Microsecond clock at which a window closes."""
+        return (F.col("window_key") + F.lit(self.length + self.lateness)) * F.lit(1_000_000)
 
     def _clock_at(self, batch_id: int) -> int | None:
         if batch_id < 0:
@@ -317,31 +328,30 @@ class TimeWindows:
             reviews.unpersist()
 
     def _process(self, reviews: DataFrame, batch_id: int) -> None:
-        counters = self._window_counters(reviews).select(
-            "*",
-            F.unix_seconds("window_start").alias("window_key"),
-            F.lit(batch_id).cast("bigint").alias("batch_no"),
-        )
-        (
-            counters.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_key", "batch_no")
-            .parquet(self.windows_path)
-        )
         previous = self._last_clock if self._last_batch == batch_id - 1 else self._clock_at(batch_id - 1)
+        counters = self._window_counters(reviews)
+        if previous is not None:
+            counters = counters.where(self._closes_at() > F.lit(previous))
+        if batch_id > 0:
+            carried = self.open_windows.read(batch_id - 1, batch_id - 1).drop("batch_no")
+            if previous is not None:
+                carried = carried.where(self._closes_at() > F.lit(previous))
+            counters = merge_stats(carried.unionByName(counters), ("window_key",))
+        self.open_windows.write(counters, batch_id)
         latest = reviews.agg(F.max(F.unix_micros("file_time"))).first()[0]
         now = max((t for t in (previous, latest) if t is not None), default=None)
         self.clock.write(self.spark.createDataFrame([(now,)], "clock BIGINT"), batch_id)
         self._last_batch, self._last_clock = batch_id, now
-        if now is not None and previous is not None and self._an_end_between(previous, now):
-            self._close(after=previous, upto=now)
+        if now is not None and previous is not None and self._a_close_between(previous, now):
+            self._close(batch_id, after=previous, upto=now)
 
-    def _an_end_between(self, after: int, upto: int) -> bool:
-        """Whether some window end ``k * slide + length`` lies in ``(after, upto]``
-        (microseconds).  A row always lies before the end of its windows, so
-        nothing closes on the first clock reading."""
-        slide, length = self.slide * 1_000_000, self.length * 1_000_000
-        return (upto - length) // slide > (after - length) // slide
+    def _a_close_between(self, after: int, upto: int) -> bool:
+        """Whether some window closes in ``(after, upto]`` (microseconds):
+        closing times are ``k * slide + length + lateness``.  A row always
+        lies before the end of its windows, so nothing closes on the first
+        clock reading."""
+        slide, offset = self.slide * 1_000_000, (self.length + self.lateness) * 1_000_000
+        return (upto - offset) // slide > (after - offset) // slide
 
     def flush(self) -> None:
         """Close every window still open; call once the input has ended."""
@@ -352,30 +362,28 @@ class TimeWindows:
                 return  # the stream has processed no batch
             raise
         row = clocks.orderBy(F.desc("batch_no")).first()
-        self._close(after=row["clock"] if row else None, upto=None)
+        if row is not None:
+            self._close(row["batch_no"], after=row["clock"], upto=None)
 
-    def _close(self, after: int | None, upto: int | None) -> None:
-        state = self.spark.read.schema(self.STATE_SCHEMA).parquet(self.windows_path)
-        end_micros = (F.col("window_key") + F.lit(self.length)) * F.lit(1_000_000)
-        cond = F.lit(True)
+    def _close(self, batch_id: int, after: int | None, upto: int | None) -> None:
+        state = self.open_windows.read(batch_id, batch_id).drop("batch_no")
+        closes = self._closes_at()
         if after is not None:
-            cond = cond & (end_micros > F.lit(after))
+            state = state.where(closes > F.lit(after))
         if upto is not None:
-            cond = cond & (end_micros <= F.lit(upto))
-        closing = state.where(cond)
-        keys = sorted(r["window_key"] for r in closing.select("window_key").distinct().collect())
+            state = state.where(closes <= F.lit(upto))
+        keys = sorted(r["window_key"] for r in state.select("window_key").distinct().collect())
         for key in keys:
-            window = closing.where(F.col("window_key") == key).drop("window_key", "batch_no")
-            merged = merge_stats(window.drop("window_start", "window_end")).persist()
+            window = state.where(F.col("window_key") == key).drop("window_key").persist()
             try:
-                out = self.finish(merged, scope_profile(merged)).select(
+                out = self.finish(window, scope_profile(window)).select(
                     F.timestamp_seconds(F.lit(key)).alias("window_start"),
                     F.timestamp_seconds(F.lit(key + self.length)).alias("window_end"),
                     "*",
                 )
                 out.write.mode("overwrite").parquet(f"{self.result_dir}/window={key}")
             finally:
-                merged.unpersist()
+                window.unpersist()
 
 
 class BatchLines:
