@@ -70,6 +70,15 @@ def parse_review_lines(
         F.col(line_col),
         F.from_json(F.col(line_col), _parse_schema(fields), JSON_OPTIONS).alias("_j"),
     )
+    # The JSON type of each string field, taken once per row.
+    parsed = parsed.select(
+        "*",
+        *[
+            F.schema_of_variant(F.col(f"_j.{f.name}")).alias(f"_kind_{f.name}")
+            for f in fields.fields
+            if f.name in STRING_FIELDS
+        ],
+    )
     not_object = F.from_json(
         F.col(line_col), T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())]), JSON_OPTIONS
     )[CORRUPT_COLUMN].isNotNull()
@@ -79,7 +88,7 @@ def parse_review_lines(
     for f in fields.fields:
         v = F.col(f"_j.{f.name}")
         if f.name in STRING_FIELDS:
-            kind = F.schema_of_variant(v)
+            kind = F.col(f"_kind_{f.name}")
             value = F.when(kind == "STRING", F.variant_get(v, "$", "string"))
             bad = v.isNotNull() & ~kind.isin("STRING", "VOID")
         else:
