@@ -321,7 +321,8 @@ class TimeWindows:
         return row["clock"] if row else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        reviews = self.prepare(batch, batch_id).persist()
+        # Only the fields the counters and the clock read are kept in memory.
+        reviews = self.prepare(batch, batch_id).select("file_time", "cuisine", "evaluation", "points").persist()
         try:
             self._process(reviews, batch_id)
         finally:
