@@ -138,6 +138,7 @@ def _counters(reviews: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _reject_bad(stats: DataFrame, batch_id: int) -> DataFrame:
+    """Fail the micro-batch if strict parsing flagged any line; else drop the flag."""
     if BAD_COLUMN not in stats.columns:
         return stats
     bad = stats.agg(F.coalesce(F.sum(BAD_COLUMN), F.lit(0))).first()[0]
@@ -151,7 +152,9 @@ def _reject_bad(stats: DataFrame, batch_id: int) -> DataFrame:
 
 class PerBatch:
     """Finish every non-empty micro-batch on its own and replace
-    ``<result_dir>/batch_no=<id>``; batches without reviews write nothing."""
+    ``<result_dir>/batch_no=<id>``; batches without reviews write nothing
+    unless ``write_empty``.  With ``text`` the finished frame must be a
+    ranking (it is written as text lines in rank order)."""
 
     def __init__(
         self,
@@ -168,15 +171,15 @@ class PerBatch:
         self.write_empty = write_empty
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        stats = _counters(self.prepare(batch, batch_id)).persist()
+        cached = _counters(self.prepare(batch, batch_id)).persist()
         try:
-            stats = _reject_bad(stats, batch_id)
+            stats = _reject_bad(cached, batch_id)
             profile = scope_profile(stats)
             if profile[0] == 0 and not self.write_empty:
                 return
             _write(self.finish(stats, profile), f"{self.result_dir}/batch_no={batch_id}", self.text)
         finally:
-            stats.unpersist()
+            cached.unpersist()
 
 
 class BatchWindows:
@@ -214,7 +217,7 @@ class BatchWindows:
         self.write_empty = write_empty
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.ring.write(_counters(self.prepare(batch, batch_id)), batch_id)
+        self.ring.write(_reject_bad(_counters(self.prepare(batch, batch_id)), batch_id), batch_id)
         if (batch_id + 1) % self.slide_batches:
             return
         window = self.ring.read(batch_id - self.window_batches + 1, batch_id).drop("batch_no")
@@ -241,7 +244,7 @@ class Cumulative:
         self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        current = _counters(self.prepare(batch, batch_id))
+        current = _reject_bad(_counters(self.prepare(batch, batch_id)), batch_id)
         if batch_id > 0:
             previous = self.ring.read(batch_id - 1, batch_id - 1).drop("batch_no")
             current = merge_stats(previous.unionByName(current))
@@ -322,7 +325,9 @@ class TimeWindows:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Only the fields the counters and the clock read are kept in memory.
-        reviews = self.prepare(batch, batch_id).select("file_time", "cuisine", "evaluation", "points").persist()
+        reviews = self.prepare(batch, batch_id)
+        kept = [c for c in ("file_time", "cuisine", "evaluation", "points", BAD_COLUMN) if c in reviews.columns]
+        reviews = reviews.select(*kept).persist()
         try:
             self._process(reviews, batch_id)
         finally:
@@ -330,7 +335,7 @@ class TimeWindows:
 
     def _process(self, reviews: DataFrame, batch_id: int) -> None:
         previous = self._last_clock if self._last_batch == batch_id - 1 else self._clock_at(batch_id - 1)
-        counters = self._window_counters(reviews)
+        counters = _reject_bad(self._window_counters(reviews), batch_id)
         if previous is not None:
             counters = counters.where(self._closes_at() > F.lit(previous))
         if batch_id > 0:
