@@ -9,13 +9,14 @@ from palate.operators.scope import (
     keep_min_support,
     keep_negative_ratio_below,
     rank_cuisines,
+    scope_profile,
     scope_summary,
 )
 from palate.operators.stats import STAT_COLUMNS, group_stats, merge_stats, with_average
 from palate.operators.windows import assign_batch_windows, assign_time_windows, window_ends
 
 __all__ = [
-        "STAT_COLUMNS",
+    "STAT_COLUMNS",
     "assign_batch_windows",
     "assign_time_windows",
     "attach_scope_mean",
@@ -27,6 +28,7 @@ __all__ = [
     "rank_by",
     "rank_cuisines",
     "rank_order",
+    "scope_profile",
     "scope_summary",
     "window_ends",
     "with_average",

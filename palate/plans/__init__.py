@@ -1,3 +1,7 @@
-"""End-to-end jobs over review tables: each takes a SparkSession and the folder
-holding the tables (``reviews``, ``feed_files``, ``feed_lines`` as Parquet) and
-returns a DataFrame."""
+"""End-to-end batch jobs.
+
+``ranking`` holds the analysis over any review frame and the jobs that read a
+dataset folder and write the text ranking; ``tables`` holds one job per
+question asked of the review tables, each taking a SparkSession and the folder
+holding ``reviews``, ``feed_files`` and ``feed_lines`` as Parquet.
+"""
