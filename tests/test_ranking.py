@@ -131,3 +131,25 @@ def test_rank_is_dense_across_many_partitions(spark):
         assert values == sorted(values, reverse=True)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_window_assignment_matches_its_definition(spark):
+    from functools import reduce
+
+    from pyspark.sql import DataFrame
+
+    frames, expected = [], []
+    for w in range(1, 6):
+        for s in range(1, 6):
+            for last in (3, 7, 10):
+                df = spark.range(0, last + 1).select(F.col("id").alias("batch_no"), F.col("id").alias("b"))
+                ends = assign_batch_windows(df, w, s, last_batch=last)
+                frames.append(
+                    ends.select(F.lit(w).alias("w"), F.lit(s).alias("s"), F.lit(last).alias("last"), "b", "window_end")
+                )
+                for b in range(last + 1):
+                    for e in range(last + 1):
+                        if (e + 1) % s == 0 and e - w + 1 <= b <= e:
+                            expected.append((w, s, last, b, e))
+    got = reduce(DataFrame.unionByName, frames).collect()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
