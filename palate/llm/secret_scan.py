@@ -35,13 +35,13 @@ TEST_PATHS = ("test", "example", "sample", "fixture", "mock", "docs")
 # Prefixes of access keys that public services document.
 PROVIDER = re.compile(r"(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abp]-|sk_live_|rk_live_|AIza|npm_|hf_)")
 CANDIDATE = re.compile(
-    r"(?:(?i:token|secret|passw(?:or)?d|pwd|key|auth)[\"']?\s*[:=]\s*[\"']?)(?P<value>[^\s\"'<>,;]{8,})"
+    r"(?:(?i:token|secret|passw(?:or)?d|pwd|key|auth)[\"']?[ \t]*[:=][ \t]*[\"']?)(?P<value>[^\s\"'<>,;]{8,})"
     r"|(?<![A-Za-z0-9+/_=-])(?P<run>[A-Za-z0-9+/_=-]{16,})"
 )
 # A linear-time test that every text with a candidate passes.
 SUSPECT = (
     r"[A-Za-z0-9+/_=-]{8}[0-9]|[0-9][A-Za-z0-9+/_=-]{8}"
-    r"|(?i:token|secret|passw(?:or)?d|pwd|key|auth)[\"']?\s*[:=]"
+    r"|(?i:token|secret|passw(?:or)?d|pwd|key|auth)[\"']?[ \t]*[:=]"
 )
 WORDS = re.compile(r"[^\W\d_]+")
 MARK = "[secret removed]"
