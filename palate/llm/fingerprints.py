@@ -67,26 +67,40 @@ def _digits(number: Column, count: int) -> Column:
     return F.substring(F.hex(number.bitwiseAND(F.lit(high - 1)).bitwiseOR(F.lit(high))), 2, count)
 
 
-def fingerprints(docs: DataFrame, keys: Sequence[str], text: str = "text", samples: int = 128) -> DataFrame:
-    """``keys`` and ``fingerprint`` of each text: per filled bin, in order, two hexadecimal
-    digits for the bin and eight for its sample, apart by spaces.  At most 256 samples.
+def fingerprints(docs: DataFrame, keys: Sequence[str], texts: dict[str, str], samples: int = 64) -> DataFrame:
+    """``keys`` and one fingerprint per entry of ``texts`` (its name: the text's column).
 
-    Equal texts have equal fingerprints; null is an empty text.  ``keys`` identify a
-    row: rows that repeat with the same text give one row.
+    A fingerprint lists its filled bins in order, apart by spaces: two hexadecimal digits
+    for the bin and four for its sample.  At most 256 samples.  Equal texts have equal
+    fingerprints; null is an empty text.  ``keys`` identify a row: rows that repeat with
+    the same texts give one row.
     """
-    words = docs.select(*keys, F.explode(weighted_words(F.col(text))).alias("term")).select(
-        *keys, F.xxhash64("term.word").alias("_word"), F.col("term.weight").alias("_weight")
-    )
-    drawn = words.select(
-        *keys,
-        F.pmod(F.xxhash64("_word", F.lit(0)), F.lit(samples)).alias("_bin"),
-        _draw(F.col("_word"), F.col("_weight")).alias("_drawn"),
+    def words_of(i: int, text: str) -> Column:
+        return F.transform(weighted_words(F.col(text)), lambda w: F.struct(
+            F.lit(i).alias("text"), F.xxhash64(w["word"]).alias("word"), w["weight"].alias("weight")
+        ))
+
+    def samples_of(i: int) -> Column:
+        return F.filter("_found", lambda s: s["text"] == i)["sample"]
+
+    words = F.flatten(F.array(*[words_of(i, text) for i, text in enumerate(texts.values())]))
+    term = F.col("term")
+    smallest = (
+        docs.select(*keys, F.explode(words).alias("term"))
+        .select(
+            *keys,
+            term["text"].alias("_text"),
+            F.pmod(F.xxhash64(term["word"], F.lit(0)), F.lit(samples)).alias("_bin"),
+            _draw(term["word"], term["weight"]).alias("_drawn"),
+        )
+        .groupBy(*keys, "_text", "_bin")
+        .agg(F.min("_drawn").alias("_sample"))
     )
-    smallest = drawn.groupBy(*keys, "_bin").agg(F.min("_drawn").alias("_sample"))
-    sample = F.concat(_digits(F.col("_bin"), 2), _digits(F.xxhash64("_sample"), 8))
-    return smallest.groupBy(*keys).agg(
-        F.lower(F.array_join(F.sort_array(F.collect_list(sample)), " ")).alias("fingerprint")
+    sample = F.lower(F.concat(_digits(F.col("_bin"), 2), _digits(F.xxhash64("_sample"), 4)))
+    found = smallest.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("_text").alias("text"), sample.alias("sample")))).alias("_found")
     )
+    return found.select(*keys, *[F.array_join(samples_of(i), " ").alias(name) for i, name in enumerate(texts)])
 
 
 def likeness(a: Column, b: Column) -> Column:

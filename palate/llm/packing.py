@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -98,6 +99,13 @@ class TextEncoder:
         return pa.ListArray.from_arrays(pa.array(ends[edges + np.arange(len(edges))].astype(np.int32)), joined)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that a task works on few texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def encode_documents(docs: DataFrame, ranks_file: str, end_id: int = 0) -> DataFrame:
     """``doc_id, part, before, ids`` per row of ``docs`` (doc_id, text): its ids with
     ``end_id`` last, and how many ids its partition ``part`` holds before it."""
@@ -111,11 +119,11 @@ def encode_documents(docs: DataFrame, ranks_file: str, end_id: int = 0) -> DataF
 
     def encode(batches):
         encoder, before = TextEncoder(ranks_file), 0
-        for batch in batches:
-            ids = encoder.encode(batch.column("text"), end_id)
+        for rows in slices(batches):
+            ids = encoder.encode(rows.column("text"), end_id)
             edges = ids.offsets.to_numpy().astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("part"), pa.array(before + edges[:-1]), ids],
+                [rows.column("doc_id"), rows.column("part"), pa.array(before + edges[:-1]), ids],
                 ["doc_id", "part", "before", "ids"],
             )
             before += int(edges[-1])
@@ -147,9 +155,8 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 1024, end_id: int = 0)
     ])
 
     def cut(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                yield _cut(batch.slice(at, 1000), length)
+        for rows in slices(batches):
+            yield _cut(rows, length)
 
     return placed.mapInArrow(cut, schema)
 
