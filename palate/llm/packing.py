@@ -134,21 +134,20 @@ def encode_documents(docs: DataFrame, ranks_file: str, end_id: int = 0) -> DataF
 def pack(docs: DataFrame, ranks_file: str, length: int = 1024, end_id: int = 0) -> DataFrame:
     """Pieces of ``docs`` (doc_id, text) in sequences of ``length`` ids.
 
-    Per piece: ``doc_id``, ``start`` (the document's ids before it), ``ids``,
-    ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.  A null or empty
+    Per piece: ``doc_id``, ``start`` (the document's ids before it), ``ids``, their CRC-32
+    as little-endian unsigned 32-bit numbers (``ids_crc32``), ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.  A null or empty
     text is its end id alone; repeated rows are packed as often as they occur.
     """
     encoded = saved(encode_documents(docs, ranks_file, end_id), "token-ids")
     totals = encoded.groupBy("part").agg(F.sum(F.size("ids")).alias("total")).orderBy("part").collect()
-    firsts = accumulate((r["total"] for r in totals), initial=0)
-    bases = docs.sparkSession.createDataFrame(
-        [(r["part"], first) for r, first in zip(totals, firsts)], "part int, base long"
-    )
-    placed = encoded.join(bases, "part").select("doc_id", (F.col("base") + F.col("before")).alias("place"), "ids")
+    # One number per partition, which every task of the second pass gets.
+    bases = np.zeros(max((r["part"] for r in totals), default=0) + 1, dtype=np.int64)
+    bases[[r["part"] for r in totals]] = [0, *accumulate(r["total"] for r in totals)][: len(totals)]
     schema = T.StructType([
         T.StructField("doc_id", docs.schema["doc_id"].dataType),
         T.StructField("start", T.LongType()),
         T.StructField("ids", T.ArrayType(T.IntegerType())),
+        T.StructField("ids_crc32", T.LongType()),
         T.StructField("doc_tokens", T.LongType()),
         T.StructField("sequence_id", T.LongType()),
         T.StructField("offset", T.LongType()),
@@ -156,14 +155,14 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 1024, end_id: int = 0)
 
     def cut(batches):
         for rows in slices(batches):
-            yield _cut(rows, length)
+            yield _cut(rows, bases, length)
 
-    return placed.mapInArrow(cut, schema)
+    return encoded.mapInArrow(cut, schema)
 
 
-def _cut(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The pieces of a batch of ``doc_id, place, ids``."""
-    place = batch.column("place").to_numpy()
+def _cut(batch: pa.RecordBatch, bases: np.ndarray, length: int) -> pa.RecordBatch:
+    """The pieces of a batch of encoded documents."""
+    place = bases[batch.column("part").to_numpy()] + batch.column("before").to_numpy()
     lists = batch.column("ids")
     sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
     ends = place + sizes
@@ -174,30 +173,22 @@ def _cut(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     first = np.maximum(place[row], sequence * length)
     size = np.minimum(ends[row], (sequence + 1) * length) - first
     edges = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+    ids = lists.flatten()
+    raw = ids.to_numpy().astype("<u4")
     return pa.RecordBatch.from_arrays(
         [
             batch.column("doc_id").take(pa.array(row)),
             pa.array(first - place[row]),
-            pa.ListArray.from_arrays(pa.array(edges), lists.flatten()),
+            pa.ListArray.from_arrays(pa.array(edges), ids),
+            pa.array([zlib.crc32(raw[a:b]) for a, b in zip(edges, edges[1:])], pa.int64()),
             pa.array(sizes[row]),
             pa.array(sequence),
             pa.array(first - sequence * length),
         ],
-        ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"],
+        ["doc_id", "start", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
     )
 
 
-def id_checksum(ids):
-    """CRC-32 of ids as little-endian unsigned 32-bit numbers."""
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        edges = lists.offsets.to_numpy()
-        values = lists.values.to_numpy().astype("<u4")
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
-
-    return checksum(ids)
-
-
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 1024 ids, with a checksum of their ids."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -206,7 +197,7 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id",
         "start",
         F.size("ids").cast("bigint").alias("length"),
-        id_checksum(F.col("ids")).alias("ids_crc32"),
+        "ids_crc32",
         "doc_tokens",
         "sequence_id",
         "offset",
