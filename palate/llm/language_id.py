@@ -175,7 +175,7 @@ def fit_language_model(labelled: DataFrame, sample_docs: int = 6000) -> Language
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
 
     def features(batches):
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             langs, indexes, values = [], [], []
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 counts = ngram_counts(text)
@@ -191,8 +191,8 @@ def fit_language_model(labelled: DataFrame, sample_docs: int = 6000) -> Language
 
     sample = (
         labelled.where(draw < chance[F.col("lang")])
-        .limit(2 * sample_docs + len(sizes))
         .mapInArrow(features, "lang string, buckets array<int>, weights array<float>")
+        .limit(2 * sample_docs + len(sizes))
         .toArrow()
     )
     languages = sorted(set(sample["lang"].to_pylist()))
