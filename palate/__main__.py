@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     common(t, True)
     t.add_argument("--length", type=int, default=40)
     t.add_argument("--slide", type=int, default=None)
+    t.add_argument("--input-ended", action="store_true", help="no more files will come: also write the open windows")
     return p
 
 
@@ -74,7 +75,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     else:
         handler = jobs.TimeWindows(spark, state, args.result, jobs.ranking(args.ratio), args.length, args.slide, prepare)
     if args.every is None:
-        jobs.run_available(stream, handler, stream_checkpoint)
+        jobs.run_available(stream, handler, stream_checkpoint, input_ended=getattr(args, "input_ended", False))
     else:
         query = jobs.start_every(stream, handler, stream_checkpoint, f"{args.every} seconds")
         query.awaitTermination()

@@ -35,6 +35,20 @@ def rank_reviews(
     return rank_cuisines(stats, max_negative_ratio, scope)
 
 
+def rank_groups(
+    reviews: DataFrame,
+    key: str = "cuisine",
+    label: str = "evaluation",
+    points: str = "points",
+    max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO,
+) -> DataFrame:
+    """Rank the values of any column by the rule for cuisines; ties in its order, null last."""
+    named = reviews.select(
+        F.col(key).alias("cuisine"), F.col(label).alias("evaluation"), F.col(points).alias("points")
+    )
+    return rank_reviews(named, max_negative_ratio).withColumnRenamed("cuisine", key)
+
+
 def ranking_batch_job(
     spark: SparkSession,
     dataset_path: str,

@@ -23,7 +23,7 @@ from palate.operators.scope import (
 )
 from palate.operators.stats import group_stats as group_stats_op
 from palate.operators.stats import with_average
-from palate.plans.ranking import rank_first_deliveries, rank_reviews, ranking_batch_job
+from palate.plans.ranking import rank_first_deliveries, rank_groups, rank_reviews, ranking_batch_job
 from palate.session import fresh_dir, materialize
 from palate.sources.json_lines import parse_review_lines, typed_reviews
 from palate.sources.lines import read_numbered_text
@@ -230,6 +230,23 @@ def ranking_batch(
     )
 
 
+RANKING_BATCH_RATIO_SQL = f"""WITH stats AS ({GROUP_STATS_SQL}),
+kept AS (SELECT * FROM stats
+         WHERE total_reviews >= (SELECT avg(total_reviews) FROM stats)
+           AND negative_reviews / total_reviews < 0.2)
+SELECT *, row_number() OVER (ORDER BY avg_points DESC, cuisine NULLS LAST) AS rank FROM kept"""
+
+
+def ranking_batch_ratio(spark: SparkSession, tables_dir: str, max_negative_ratio: float = 0.2) -> DataFrame:
+    """The dataset's ranking without cuisines that get many Negative reviews."""
+    return rank_reviews(reviews_table(spark, tables_dir), max_negative_ratio)
+
+
+def ranking_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewers ranked as cuisines are."""
+    return rank_groups(reviews_table(spark, tables_dir), key="reviewer_id")
+
+
 FORMAT_RESULT_SQL = f"""SELECT cuisine,
        {{'total_reviews': total_reviews, 'negative_reviews': negative_reviews,
         'score': score, 'avg_points': avg_points}} AS stats,

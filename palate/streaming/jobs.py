@@ -207,7 +207,9 @@ class BatchWindows:
     ):
         if window_batches < 1 or slide_batches < 1:
             raise ValueError("window and slide must be at least one batch")
-        self.ring = BatchRing(spark, f"{state_dir.rstrip('/')}/partials", max(window_batches, retain_batches), PARTIALS_SCHEMA)
+        self.ring = BatchRing(spark, f"{state_dir.rstrip('/')}/partials", max(window_batches, retain_batches), PARTIALS_SCHEMA, kept_count=True)
+        if self.ring.slots < window_batches:
+            raise ValueError(f"the stored state keeps {self.ring.slots} batches, fewer than a window of {window_batches}")
         self.result_dir = result_dir.rstrip("/")
         self.window_batches = window_batches
         self.slide_batches = slide_batches
@@ -271,9 +273,9 @@ class TimeWindows:
     latest arrival seen (epoch microseconds), kept per batch in another
     two-slot ring.  A window closes when the clock passes its end plus
     ``lateness_seconds``; :meth:`flush` closes the rest once the input has
-    ended.  Rows arriving for a window that has already closed are not
-    counted, as with a watermark.  A closed window with reviews replaces
-    ``<result_dir>/window=<start epoch second>``.
+    ended.  A file that comes so late that its window has closed counts at the
+    clock instead, so that its reviews join a window still open.  A closed
+    window with reviews replaces ``<result_dir>/window=<start epoch second>``.
     """
 
     CLOCK_SCHEMA = "clock BIGINT, batch_no BIGINT"
@@ -335,9 +337,11 @@ class TimeWindows:
 
     def _process(self, reviews: DataFrame, batch_id: int) -> None:
         previous = self._last_clock if self._last_batch == batch_id - 1 else self._clock_at(batch_id - 1)
-        counters = _reject_bad(self._window_counters(reviews), batch_id)
+        timed = reviews
         if previous is not None:
-            counters = counters.where(self._closes_at() > F.lit(previous))
+            earliest = F.timestamp_micros(F.lit(previous - self.lateness * 1_000_000))
+            timed = reviews.withColumn("file_time", F.greatest("file_time", earliest))
+        counters = _reject_bad(self._window_counters(timed), batch_id)
         if batch_id > 0:
             carried = self.open_windows.read(batch_id - 1, batch_id - 1).drop("batch_no")
             if previous is not None:
