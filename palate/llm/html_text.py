@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.llm.tables import read_table, saved
+from palate.llm.tables import bound_batches, read_table, saved
 
 MAIN = {"article", "main"}
 NOISE = {
@@ -139,6 +139,7 @@ def main_text(pages: DataFrame, run: int = 8, min_pages: int = 5, group_pages: i
     Hosts are compared in groups of about ``group_pages`` pages, drawn by a hash of
     page_id, so that no task holds a whole large host.
     """
+    bound_batches(pages.sparkSession)
     read = saved(pages.select("page_id", "url", read_blocks(F.col("html")).alias("page")).select("page_id", "url", "page.*"), "pages")
     marked = read.where("has_main").select("page_id", "url", F.array_join("blocks", " ").alias("text"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))

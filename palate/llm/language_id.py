@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.llm.tables import read_table
+from palate.llm.tables import bound_batches, read_table
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -164,6 +164,7 @@ def fit_language_model(labelled: DataFrame, sample_docs: int = 6000) -> Language
     gets an equal share, drawn by a hash of doc_id.  No labelled text gives a
     model that answers ``und``.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     docs, total = document_frequencies(labelled.select("text"))
@@ -214,6 +215,7 @@ def fit_language_model(labelled: DataFrame, sample_docs: int = 6000) -> Language
 
 def identify(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
     """Struct of the predicted language (``lang``) and its probability (``score``)."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)  # fixed by BUCKETS and the languages
 
     @F.arrow_udf("lang string, score double")

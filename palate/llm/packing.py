@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from palate.llm.tables import read_table, saved
+from palate.llm.tables import bound_batches, read_table, saved
 
 # The code points with the White_Space property.
 WHITE_SPACE = (*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -138,6 +138,7 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 1024, end_id: int = 0)
     as little-endian unsigned 32-bit numbers (``ids_crc32``), ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.  A null or empty
     text is its end id alone; repeated rows are packed as often as they occur.
     """
+    bound_batches(docs.sparkSession)
     encoded = saved(encode_documents(docs, ranks_file, end_id), "token-ids")
     totals = encoded.groupBy("part").agg(F.sum(F.size("ids")).alias("total")).orderBy("part").collect()
     # One number per partition, which every task of the second pass gets.

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.llm.forest import Forest, fit_forest
-from palate.llm.tables import read_table, saved
+from palate.llm.tables import bound_batches, read_table, saved
 
 SECRET_NAMES = ("token", "secret", "password", "passwd", "pwd", "key", "auth", "bearer", "credential")
 HARMLESS_NAMES = ("sha", "md5", "hash", "commit", "checksum", "digest", "uuid", "revision", "example", "sample")
@@ -170,6 +170,7 @@ def seed_findings(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
 
 def fit_from_corpus(docs: DataFrame) -> SecretModel:
     """A model from the clear cases of ``docs`` itself."""
+    bound_batches(docs.sparkSession)
     dictionary = frequent_words(docs)
     return fit_secret_model(saved(seed_findings(docs, dictionary), "findings"), dictionary)
 

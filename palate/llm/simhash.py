@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.llm.components import connected_components
-from palate.llm.tables import read_table, saved
+from palate.llm.tables import bound_batches, read_table, saved
 
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
@@ -159,6 +159,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     ``component_id`` is the smallest doc_id reachable over links, the row's own if it
     has none.  Null and empty texts have fingerprint 0 and are linked like others.
     """
+    bound_batches(docs.sparkSession)
     prints = saved(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     links = link_fingerprints(distinct, max_bits) if max_bits else distinct.selectExpr("id a", "id b").limit(0)

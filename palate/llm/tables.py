@@ -27,3 +27,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Send texts to Python in batches of about ``size`` bytes from here on, unless the
+    session asks for smaller ones; by default a batch holds 10,000 texts of any length."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(key)) > size:
+        spark.conf.set(key, str(size))
