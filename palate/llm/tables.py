@@ -30,8 +30,6 @@ def word_count(text: Column) -> Column:
 
 
 def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
-    """Send texts to Python in batches of about ``size`` bytes from here on, unless the
-    session asks for smaller ones; by default a batch holds 10,000 texts of any length."""
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if int(spark.conf.get(key)) > size:
-        spark.conf.set(key, str(size))
+    """Make the session send rows to Python in batches of about ``size`` bytes from here
+    on.  Its default allows 64 MB, which becomes several times that in a worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
