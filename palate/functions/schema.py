@@ -24,6 +24,9 @@ REVIEW_FIELDS = T.StructType(
 
 REVIEW_JSON_SCHEMA = REVIEW_FIELDS
 
+# The fields that the ranking reads.
+RANKED_FIELDS = T.StructType([REVIEW_FIELDS[name] for name in ("cuisine", "evaluation", "points")])
+
 # Fields whose JSON value must be a string.
 STRING_FIELDS = ("cuisine", "evaluation", "comment")
 

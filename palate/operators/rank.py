@@ -6,7 +6,7 @@ is only done when the caller has counted the rows and the count is at most
 Spark, each row is tagged with its partition and position, the tagged rows are
 checkpointed so that tags are stable, and each partition's offset is the count
 of rows in earlier partitions of the same scope.  The offsets table has at most
-one row per partition and scope, so it is small by construction and broadcast.
+one row per partition and scope; Spark broadcasts it when it is small.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def rank_by(
             F.lit(0),
         ),
     ).drop("_rank_n")
-    ranked = tagged.join(F.broadcast(blocks), ["_rank_part", *scope])
+    ranked = tagged.join(blocks, ["_rank_part", *scope])
     return ranked.withColumn(
         name,
         (F.col("_rank_before") + F.col("_rank_pos") - F.col("_rank_first") + 1).cast("bigint"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palate.functions.labels import NEGATIVE, POSITIVE, is_negative
+from palate.functions.schema import RANKED_FIELDS
 from palate.operators.dedup import first_deliveries
 from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines
 from palate.operators.stats import group_stats
@@ -70,7 +71,7 @@ def ranking_json_job(
 ) -> DataFrame:
     """Rank a folder of JSON-lines reviews read with the declared schema,
     tolerating bad lines, and write the text ranking."""
-    ranked = rank_reviews(scan_review_json(spark, folder), max_negative_ratio)
+    ranked = rank_reviews(scan_review_json(spark, folder, RANKED_FIELDS), max_negative_ratio)
     write_ranking_text(ranked, result_dir)
     return ranked
 

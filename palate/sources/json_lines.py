@@ -4,8 +4,10 @@ Each non-blank line should be one JSON object.  Parsing keeps what it can:
 
 * a field that is absent, JSON ``null``, of another JSON type or unreadable
   (e.g. ``7.5`` or ``"7"`` for an integer, a malformed timestamp) is null;
-* a line that is not a JSON object (broken or truncated JSON, single quotes,
-  trailing commas, ``null``, an array, a string) gives a row of nulls;
+* a line that is not one JSON object (broken or truncated JSON, single quotes,
+  trailing commas, text after the object, ``null``, an array, a string) gives a
+  row of nulls;
+* times must be ISO-8601 texts with a date; those without a zone are in UTC;
 * extra fields are ignored and keys are case-sensitive;
 * blank lines (empty or white space only) are not records.
 
@@ -38,12 +40,23 @@ JSON_OPTIONS = {
 }
 
 
+# A date, optionally with a time of day and a zone.
+ISO_TIME = r"^\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?$"
+
+
 def is_blank(line: str | Column = "line") -> Column:
     """Empty or white-space-only lines."""
     c = F.col(line) if isinstance(line, str) else line
     return c.rlike(r"^\s*$")
 
 
+def _one_value(line: Column) -> Column:
+    """The line, or null if something other than blanks follows its first JSON value
+    (Spark's parser stops there): as an array's first item, it must end at the comma."""
+    ended = F.get_json_object(F.concat(F.lit("["), line, F.lit(',"end of line"]')), "$[1]")
+    return F.when(ended == "end of line", line)
+
+
 def _parse_schema(fields: T.StructType) -> T.StructType:
     parsed = [
         T.StructField(f.name, T.VariantType() if f.name in STRING_FIELDS else f.dataType)
@@ -65,11 +78,8 @@ def parse_review_lines(
     per field ``f``, ``f__bad`` (present, non-null and of the wrong type or
     value).  Blank lines are dropped.
     """
-    parsed = lines.where(~is_blank(line_col)).select(
-        *keep,
-        F.col(line_col),
-        F.from_json(F.col(line_col), _parse_schema(fields), JSON_OPTIONS).alias("_j"),
-    )
+    parsed = lines.where(~is_blank(line_col)).select(*keep, F.col(line_col), _one_value(F.col(line_col)).alias("_value"))
+    parsed = parsed.withColumn("_j", F.from_json("_value", _parse_schema(fields), JSON_OPTIONS))
     # The JSON type of each string field, taken once per row.
     parsed = parsed.select(
         "*",
@@ -79,10 +89,10 @@ def parse_review_lines(
             if f.name in STRING_FIELDS
         ],
     )
-    not_object = F.from_json(
-        F.col(line_col), T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())]), JSON_OPTIONS
+    not_object = F.col("_value").isNull() | F.from_json(
+        F.col("_value"), T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())]), JSON_OPTIONS
     )[CORRUPT_COLUMN].isNotNull()
-    record_broken = F.col(f"_j.{CORRUPT_COLUMN}").isNotNull()
+    record_broken = F.col("_value").isNull() | F.col(f"_j.{CORRUPT_COLUMN}").isNotNull()
     out = [*[F.col(k) for k in keep], F.col(line_col)]
     bad_flags = []
     for f in fields.fields:
@@ -93,11 +103,13 @@ def parse_review_lines(
             bad = v.isNotNull() & ~kind.isin("STRING", "VOID")
         else:
             value = v
+            raw = F.get_json_object(F.col("_value"), f"$.{f.name}")
+            if isinstance(f.dataType, T.TimestampType):
+                value = F.when(raw.rlike(ISO_TIME), v)
             # A typed field that failed to convert is null in a broken record;
             # it was present and non-null exactly when the raw object holds a
             # non-null value for it.
-            raw = F.get_json_object(F.col(line_col), f"$.{f.name}")
-            bad = F.when(record_broken & v.isNull(), raw.isNotNull()).otherwise(F.lit(False))
+            bad = F.when(record_broken | v.isNotNull(), value.isNull() & raw.isNotNull()).otherwise(F.lit(False))
         out += [value.alias(f.name), bad.alias(f"{f.name}__bad")]
     df = parsed.select(
         *out,
@@ -131,7 +143,7 @@ def scan_review_json(spark: SparkSession, folder: str, fields: T.StructType = RE
     Never fails on a bad line: one row per non-blank line, unreadable fields
     null, non-object lines all null.
     """
-    return typed_reviews(parse_review_lines(read_review_lines(spark, folder)), fields=fields)
+    return typed_reviews(parse_review_lines(read_review_lines(spark, folder), fields=fields), fields=fields)
 
 
 def fail_on_corrupt(parsed: DataFrame, where: Column | None = None, what: Column | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from palate.functions.labels import NEGATIVE, POSITIVE, is_negative, signed_points
+from palate.functions.schema import RANKED_FIELDS
 from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines, scope_profile, scope_summary
 from palate.operators.stats import STAT_COLUMNS, merge_stats
 from palate.operators.windows import assign_time_windows
@@ -57,7 +58,7 @@ def reviews_as_is(batch: DataFrame, batch_id: int) -> DataFrame:
 def reviews_from_lines(batch: DataFrame, batch_id: int) -> DataFrame:
     """Parse JSON-lines text: blank lines skipped, unreadable fields null,
     non-object lines all-null reviews."""
-    return parse_review_lines(batch, keep=("file_time",)).select(
+    return parse_review_lines(batch, fields=RANKED_FIELDS, keep=("file_time",)).select(
         "file_time", "cuisine", "evaluation", "points"
     )
 
@@ -66,7 +67,7 @@ def strict_reviews_from_lines(batch: DataFrame, batch_id: int) -> DataFrame:
     """Parse JSON-lines text strictly: rows carry ``_bad`` for a line the
     ranking cannot read -- not an object, a non-string cuisine or label, or
     points that are not an integer, or absent on a Positive or Negative review."""
-    parsed = parse_review_lines(batch, keep=("file_time",))
+    parsed = parse_review_lines(batch, fields=RANKED_FIELDS, keep=("file_time",))
     labelled = F.col("evaluation").isin(POSITIVE, NEGATIVE)
     bad = (
         F.col("malformed")

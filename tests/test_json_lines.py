@@ -25,6 +25,16 @@ LINES = [
     ('{"reviewed_at":"2026-03-02T11:58:40.828Z","comment":"caf\\u00e9 \\ud83d\\udc4d"}', False, False),
     ('{"reviewed_at":"yesterday"}', True, False),
     ('{"Cuisine":"X"}', False, False),
+    ('{"cuisine":"A","points":1} trailing', True, True),
+    ('{"cuisine":"A","points":1},', True, True),
+    ('{"cuisine":"A","points":1}{"cuisine":"B"}', True, True),
+    ('{"cuisine":"A","points":1},{"cuisine":"B"}', True, True),
+    ('{"cuisine":"A","points":1}] x', True, True),
+    (' {"cuisine":"A","points":1,"points":2} ', False, False),
+    ('{"cuisine":"A","reviewed_at":1700000000}', True, False),
+    ('{"cuisine":"A","reviewed_at":"12:30"}', True, False),
+    ('{"cuisine":"A","reviewed_at":"2026-03-02T11:58:40+01:00"}', False, False),
+    ('{"cuisine":"A","reviewed_at":null}', False, False),
 ]
 
 
@@ -46,8 +56,9 @@ def test_flags_and_fields(lines):
     assert got[13].cuisine is None and got[13].points == 1  # a number is not a cuisine name
     assert got[14].comment == "café \U0001f44d"
     assert str(got[14].reviewed_at) == "2026-03-02 11:58:40.828000"
+    assert [got[i].reviewed_at is None for i in (23, 24, 25, 26)] == [True, True, False, True]
     assert got[16].cuisine is None  # keys are case-sensitive
-    assert all(getattr(got[i], f) is None for i in (5, 8, 10, 11) for f in ("cuisine", "evaluation", "points"))
+    assert all(getattr(got[i], f) is None for i in (5, 8, 10, 11, *range(17, 22)) for f in ("cuisine", "evaluation", "points"))
 
 
 def test_quarantine_splits_every_line_once(spark, lines, scratch):
