@@ -1,15 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of words weighted by their counts.  Hashes of a word give uniform numbers
-u and v and, from them, r = -ln(u v) and c, both Gamma(2, 1), and b = -ln(v) / r, uniform
-and independent of r.  The word's weight w is rounded down to the step
-t = floor(ln w / r + b), and the word with the smallest c exp(-r (t - b + 1)), which is
-c u exp(-r t), is the sample.  That minimum is equal in two texts with a probability equal
-to their generalised Jaccard similarity, sum(min(w)) / sum(max(w)).
-
-Another hash deals the words to ``samples`` bins, and each bin gives one sample.  So every
-word is drawn for once, whatever the number of samples, and the share of equal samples
-among the bins that either text fills estimates the similarity.
+A text is a bag of words weighted by their counts.  Each occurrence of a word has its own
+hash, made from the word and the occurrence's number in the text, so a word with weight w
+takes part w times.  Every sample orders all occurrences by a hash of its own and keeps the
+smallest.  That minimum is equal in two texts with a probability equal to their generalised
+Jaccard similarity, sum(min(w)) / sum(max(w)), and the share of equal samples estimates it.
 """
 
 from __future__ import annotations
@@ -46,21 +41,6 @@ def weighted_words(text: Column) -> Column:
     return _let(words, runs)
 
 
-def _uniform(bits: Column, first: int) -> Column:
-    """A number between 0 and 1, both excluded, from 21 bits of a hash."""
-    return (F.shiftrightunsigned(bits, first).bitwiseAND(F.lit(0x1FFFFF)) + F.lit(0.5)) * F.lit(2.0**-21)
-
-
-def _draw(word: Column, weight: Column) -> Column:
-    """The number whose smallest value in a bin is the bin's sample."""
-    one, two = F.xxhash64(word, F.lit(1)), F.xxhash64(word, F.lit(2))
-    u, v = _uniform(one, 0), _uniform(two, 0)
-    c = -F.ln(_uniform(one, 21) * _uniform(one, 42))
-    r = -F.ln(u * v)
-    step = F.floor((F.ln(weight) - F.ln(v)) / r)
-    return F.when(weight == 1, c * u).otherwise(c * u * F.exp(-r * step))
-
-
 def _digits(number: Column, count: int) -> Column:
     """The last ``count`` hexadecimal digits of a bigint."""
     high = 1 << (4 * count)
@@ -70,9 +50,10 @@ def _digits(number: Column, count: int) -> Column:
 def fingerprints(docs: DataFrame, keys: Sequence[str], texts: dict[str, str], samples: int = 64) -> DataFrame:
     """``keys`` and one fingerprint per entry of ``texts`` (its name: the text's column).
 
-    A fingerprint lists its filled bins in order, apart by spaces: two hexadecimal digits
-    for the bin and four for its sample.  At most 256 samples.  Equal texts have equal
-    fingerprints; null is an empty text.  ``keys`` identify a row: rows that repeat with
+    A fingerprint is the number of words and then the samples in order, apart by spaces:
+    two hexadecimal digits for the sample's number and four for its value.  At most 256
+    samples.  Equal texts have equal fingerprints, and texts with different numbers of words
+    different ones; null is an empty text.  ``keys`` identify a row: rows that repeat with
     the same texts give one row.
     """
     def words_of(i: int, text: str) -> Column:
@@ -80,34 +61,25 @@ def fingerprints(docs: DataFrame, keys: Sequence[str], texts: dict[str, str], sa
             F.lit(i).alias("text"), F.xxhash64(w["word"]).alias("word"), w["weight"].alias("weight")
         ))
 
-    def samples_of(i: int) -> Column:
-        return F.filter("_found", lambda s: s["text"] == i)["sample"]
-
     words = F.flatten(F.array(*[words_of(i, text) for i, text in enumerate(texts.values())]))
-    term = F.col("term")
-    smallest = (
-        docs.select(*keys, F.explode(words).alias("term"))
-        .select(
-            *keys,
-            term["text"].alias("_text"),
-            F.pmod(F.xxhash64(term["word"], F.lit(0)), F.lit(samples)).alias("_bin"),
-            _draw(term["word"], term["weight"]).alias("_drawn"),
-        )
-        .groupBy(*keys, "_text", "_bin")
-        .agg(F.min("_drawn").alias("_sample"))
+    occurrences = (
+        docs.select(*keys, F.explode(words).alias("_term"))
+        .select(*keys, "_term", F.explode(F.sequence(F.lit(1), F.col("_term.weight"))).alias("_number"))
+        .select(*keys, F.col("_term.text").alias("_text"), F.xxhash64("_term.word", "_number").alias("_occurrence"))
+    )
+    smallest = occurrences.groupBy(*keys, "_text").agg(
+        F.count(F.lit(1)).cast("string").alias("_words"),
+        *[F.min(F.xxhash64("_occurrence", F.lit(i))).alias(f"_sample{i}") for i in range(samples)],
     )
-    sample = F.lower(F.concat(_digits(F.col("_bin"), 2), _digits(F.xxhash64("_sample"), 4)))
-    found = smallest.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("_text").alias("text"), sample.alias("sample")))).alias("_found")
+    listed = F.lower(F.concat_ws(" ", "_words", *[
+        F.concat(F.lit(f"{i:02x}"), _digits(F.col(f"_sample{i}"), 4)) for i in range(samples)
+    ]))
+    return smallest.select(*keys, "_text", listed.alias("_print")).groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_text") == i, F.col("_print"))).alias(name) for i, name in enumerate(texts)]
     )
-    return found.select(*keys, *[F.array_join(samples_of(i), " ").alias(name) for i, name in enumerate(texts)])
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated similarity of the texts of two fingerprints, 0 to 1."""
-    left, right = F.split(a, " "), F.split(b, " ")
-    equal = F.size(F.array_intersect(left, right))
-    bins = F.size(F.array_union(
-        F.transform(left, lambda s: F.substring(s, 1, 2)), F.transform(right, lambda s: F.substring(s, 1, 2))
-    ))
-    return equal / bins
+    left, right = (F.slice(F.split(f, " "), 2, 256) for f in (a, b))
+    return F.size(F.array_intersect(left, right)) / F.size(left)

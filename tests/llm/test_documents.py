@@ -81,6 +81,22 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert abs(np.mean(errors)) < 0.04 and np.std(errors) < 0.1
 
 
+def test_a_dominant_word_counts_with_its_whole_weight(spark):
+    # Made-up words.
+    def text(hot, *singles):
+        return " ".join([hot] * 1000 + [f"{name}{i}" for name, n in singles for i in range(n)])
+
+    pairs = [
+        (0, text("hot", ("a", 100)), text("hot", ("b", 100))),
+        (1, text("hot", ("c", 300)), text("cold", ("c", 300))),
+    ]
+    found = fingerprints.fingerprints(
+        spark.createDataFrame(pairs, "id long, a string, b string"), ["id"], {"x": "a", "y": "b"}, samples=256
+    )
+    near = {r["id"]: r["near"] for r in found.withColumn("near", fingerprints.likeness(F.col("x"), F.col("y"))).collect()}
+    assert near[0] == pytest.approx(1000 / 1200, abs=0.1) and near[1] == pytest.approx(300 / 2300, abs=0.1)
+
+
 def test_equal_texts_have_equal_fingerprints(spark, odd):
     got = {r["doc_id"]: r["f"] for r in fingerprints.fingerprints(odd, ["doc_id"], {"f": "text"}).collect()}
     assert got[0] == got[1] == got[2] and got[3] == got[4] != got[5] and len(got) == 10
