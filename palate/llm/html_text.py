@@ -1,7 +1,7 @@
 """Main text of web pages.
 
-Marked-up noise (menus, forms, scripts, notices and so on) is skipped, and the text of
-``article`` and ``main`` elements is kept as it is, also where other pages reprint it.
+Marked-up noise (menus, forms, scripts, notices and so on) is skipped, unless it wraps the
+main element, and the text of ``article`` and ``main`` elements is kept as it is, also where other pages reprint it.
 Pages without such an element are compared with others of their host: the pages' words
 are joined into one stream, its suffixes are sorted, and runs of words that begin alike
 on several pages are boilerplate.  The blocks' remaining words are the text.
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +42,28 @@ TAG = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[/!?a-z][^>]*>",
     re.I | re.S,
 )
+# Start tags that end an open element whose end tag is left out: the elements that they
+# end, and those that they do not look beyond.
+CELLS = ({"td", "th"}, {"tr", "table"})
+ITEMS = ({"dt", "dd"}, {"dl"})
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ITEMS, "dd": ITEMS, "td": CELLS, "th": CELLS, "tr": ({"tr"}, {"table"}),
+    "option": ({"option"}, {"select"}),
+}
+ENDS_P = {
+    "address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure",
+    "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre",
+    "section", "table", "ul",
+}
+KEEPS_P = {"button", "table", "td", "th", "object", "template"}
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def _is_noise(name: str, rest: str) -> bool:
     if name in NOISE:
         return True
+    if name in ("main", "html", "body"):
+        return False
     for key, *values in NAMED.findall(rest) if rest else ():
         value = "".join(values)
         if value.lower() in NOISE_ROLES if key.lower() == "role" else NOISE_NAMES.search(value):
@@ -53,12 +71,57 @@ def _is_noise(name: str, rest: str) -> bool:
     return False
 
 
+def element_ends(tags: list[re.Match], size: int) -> dict[int, tuple[int, int]]:
+    """Per start tag, by its place in ``tags``: the place of the first tag after its element
+    and where the element ends in the page of ``size`` characters."""
+    ends: dict[int, tuple[int, int]] = {}
+    places: list[int] = []
+    names: list[str] = []
+    opened: Counter[str] = Counter()
+
+    def close(which: set[str], within: set[str], before: tuple[int, int], own: tuple[int, int]) -> None:
+        if not any(opened[name] for name in which):
+            return
+        for i in range(len(names) - 1, -1, -1):
+            if names[i] in which:
+                ends.update(dict.fromkeys(places[i:], before))
+                ends[places[i]] = own
+                opened.subtract(names[i:])
+                del places[i:], names[i:]
+                return
+            if names[i] in within:
+                return
+
+    for at, tag in enumerate(tags):
+        name = (tag["name"] or "").lower()
+        before = (at, tag.start())
+        if not name:
+            continue
+        if tag["close"]:
+            close({name}, set(), before, (at + 1, tag.end()))
+            continue
+        if name in ENDS_P:
+            close({"p"}, KEEPS_P, before, before)
+        if name in ENDS:
+            close(*ENDS[name], before, before)
+        if name not in VOID:
+            places.append(at)
+            names.append(name)
+            opened[name] += 1
+    ends.update(dict.fromkeys(places, (len(tags), size)))
+    return ends
+
+
 def page_blocks(page: str | None) -> tuple[bool, list[str]]:
     """Whether the page has a main element, and the blocks of it, or else of the page."""
     blocks: dict[bool, list[str]] = {True: [], False: []}
     parts: list[str] = []
-    inside, skipped, depth, at, has_main = 0, "", 0, 0, False
+    inside, at, has_main = 0, 0, False
     page = page or ""
+    tags = list(TAG.finditer(page))
+    ends = element_ends(tags, len(page))
+    noise = {i for i in ends if _is_noise(tags[i]["name"].lower(), tags[i]["rest"])}
+    mains = sorted(i for i in ends if tags[i]["name"].lower() in MAIN and i not in noise)
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -66,26 +129,23 @@ def page_blocks(page: str | None) -> tuple[bool, list[str]]:
         if text:
             blocks[inside > 0].append(text)
 
-    for tag in TAG.finditer(page):
-        if not skipped:
-            parts.append(page[at : tag.start()])
+    place = 0
+    while place < len(tags):
+        tag = tags[place]
+        parts.append(page[at : tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
-        if not name:
-            continue
-        if skipped:
-            depth += 0 if name != skipped else -1 if tag["close"] else 1
-            skipped = skipped if depth else ""
-        elif not tag["close"] and name not in VOID and name not in ("html", "body") and _is_noise(name, tag["rest"]):
+        if place in noise and bisect(mains, place) == bisect(mains, ends[place][0] - 1):
             flush()
-            skipped, depth = name, 1
-        elif name not in INLINE:
+            place, at = ends[place]
+            continue
+        if name and name not in INLINE:
             flush()
             if name in MAIN:
                 has_main = True
                 inside = max(0, inside + (-1 if tag["close"] else 1))
-    if not skipped:
-        parts.append(page[at:])
+        place += 1
+    parts.append(page[at:])
     flush()
     return has_main, blocks[has_main]
 

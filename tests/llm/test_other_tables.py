@@ -58,6 +58,18 @@ def test_main_text_leaves_noise_out(spark):
     assert html_text.page_blocks(None) == (False, [])
 
 
+def test_noise_names_around_the_main_element_do_not_remove_it():
+    for wrap in ("<div class='content-sidebar-wrap'>", "<div class='layout has-sidebar'>", "<form id=form1>"):
+        page = f"<body>{wrap}<div class=ad>buy</div><main><p>tale</p></main></div></form><p>end"
+        assert html_text.page_blocks(page) == (True, ["tale"])
+    assert html_text.page_blocks("<main class='site no-sidebar'>tale</main>") == (True, ["tale"])
+
+
+def test_noise_without_an_end_tag_ends_with_its_element():
+    page = "<p class='notice'>we use <b>cookies</b><p>one<ul><li class=share>post<li>two</ul><div><p class=ad>buy</div>three"
+    assert html_text.page_blocks(page) == (False, ["one", "two", "three"])
+
+
 def test_runs_that_pages_of_a_host_share_are_removed(spark):
     shared = "all rights reserved by the owners of this site since long ago"
     rows = [(i, "http://a.example/x", f"<p>only here: tale {i}</p><p>{shared}</p>") for i in range(8)]
