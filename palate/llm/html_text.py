@@ -2,9 +2,9 @@
 
 Marked-up noise (menus, forms, scripts, notices and so on) is skipped, unless it wraps the
 main element, and the text of ``article`` and ``main`` elements is kept as it is, also where other pages reprint it.
-Pages without such an element are compared with others of their host: the pages' words
-are joined into one stream, its suffixes are sorted, and runs of words that begin alike
-on several pages are boilerplate.  The blocks' remaining words are the text.
+Pages without such an element are compared with all others of their host: every run of
+words is dealt by its hash, so that its copies meet wherever they stand, and runs that
+several pages hold are boilerplate.  The blocks' remaining words are the text.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ import re
 from bisect import bisect
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,60 +164,63 @@ def read_blocks(page: Column) -> Column:
     return read(page)
 
 
-def repeated_words(pages: list[list[str]], run: int, min_pages: int) -> list[np.ndarray]:
-    """Per page, which words lie in a run of ``run`` words that ``min_pages`` pages hold."""
-    sizes = [len(p) for p in pages]
-    _, words = np.unique(np.array([w for p in pages for w in [*p, ""]] or [""], dtype=object).astype(str), return_inverse=True)
-    page = np.repeat(np.arange(len(pages)), np.array(sizes, dtype=np.int64) + 1)
-    ends = np.cumsum(np.array(sizes, dtype=np.int64) + 1) - 1
-    rank = words[: len(page)].astype(np.int64) + len(pages)
-    rank[ends] = np.arange(len(pages))  # the end of each page differs from all words
-    # Sort the suffixes by their first ``run`` words, doubling the sorted length.
-    length = 1
-    while length < run:
-        step = min(length, run - length)
-        following = np.concatenate([rank, np.full(step, -1)])[step:]
-        _, rank = np.unique(np.stack([rank, following], axis=1), axis=0, return_inverse=True)
-        rank = rank.reshape(-1)
-        length += step
-    order = np.lexsort((page, rank))
-    new_rank = np.diff(rank[order], prepend=-1) != 0
-    new_page = new_rank | (np.diff(page[order], prepend=-1) != 0)
-    holders = np.bincount(np.cumsum(new_rank) - 1, weights=new_page)
-    common = np.zeros(len(page) + run, dtype=np.int64)
-    starts = order[holders[np.cumsum(new_rank) - 1] >= min_pages]
-    starts = starts[starts + run <= ends[page[starts]]]
-    np.add.at(common, starts, 1)
-    np.add.at(common, starts + run, -1)
-    covered = np.cumsum(common)[: len(page)] > 0
-    return [covered[end - size : end] for end, size in zip(ends, sizes)]
-
-
-def main_text(pages: DataFrame, run: int = 8, min_pages: int = 5, group_pages: int = 2000) -> DataFrame:
+def run_hashes(words: list[str], run: int) -> list[int]:
+    """A signed 64-bit hash of the ``run`` words from each word on that has so many."""
+    texts = (" ".join(words[i : i + run]) for i in range(len(words) - run + 1))
+    return [h - (1 << 64) if h >> 63 else h for h in map(xxhash.xxh3_64_intdigest, texts)]
+
+
+def without_runs(text: str, common: set[int], run: int) -> str:
+    """The text without the words of runs whose hash is in ``common``."""
+    words, kept, covered = text.split(" "), [], 0
+    hashes = run_hashes(words, run)
+    for i, word in enumerate(words):
+        if i < len(hashes) and hashes[i] in common:
+            covered = i + run
+        if i >= covered:
+            kept.append(word)
+    return " ".join(kept)
+
+
+def common_runs(texts: DataFrame, run: int, min_pages: int) -> DataFrame:
+    """``host, digest, common`` per row of ``texts`` (host, digest, text; all different) with
+    hashes of runs that ``min_pages`` texts of its host hold, or all of a host's texts if it
+    has fewer, but at least two."""
+
+    @F.arrow_udf("array<long>")
+    def runs_of(texts: pa.Array) -> pa.Array:
+        return pa.array([list(set(run_hashes(t.split(" "), run))) for t in texts.to_pylist()], pa.list_(pa.int64()))
+
+    runs = saved(texts.select("host", "digest", F.explode(runs_of("text")).alias("run")), "runs")
+    held = runs.groupBy("host", "run").agg(F.count(F.lit(1)).alias("pages")).where("pages > 1")
+    small = texts.groupBy("host").agg(F.count(F.lit(1)).alias("size")).where(F.col("size").between(2, min_pages - 1))
+    few = held.where(F.col("pages") < min_pages).join(small, "host").where("pages = size")
+    common = held.where(F.col("pages") >= min_pages).select("host", "run").unionByName(few.select("host", "run"))
+    return runs.join(common, ["host", "run"]).groupBy("host", "digest").agg(F.collect_list("run").alias("common"))
+
+
+def main_text(pages: DataFrame, run: int = 8, min_pages: int = 5) -> DataFrame:
     """``page_id, url, text`` per row of ``pages`` (page_id, url, html).
 
-    Hosts are compared in groups of about ``group_pages`` pages, drawn by a hash of
-    page_id, so that no task holds a whole large host.
+    Pages of a host with the same text count as one, so that copies of a page do not
+    make its text boilerplate.
     """
     bound_batches(pages.sparkSession)
     read = saved(pages.select("page_id", "url", read_blocks(F.col("html")).alias("page")).select("page_id", "url", "page.*"), "pages")
-    marked = read.where("has_main").select("page_id", "url", F.array_join("blocks", " ").alias("text"))
+    read = read.select("page_id", "url", "has_main", F.array_join("blocks", " ").alias("text"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))
-    loose = read.where("NOT has_main").withColumn("host", host)
-    groups = loose.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / group_pages).alias("groups"))
-    dealt = loose.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("page_id"), F.col("groups")))
-
-    def clean(group: pa.Table) -> pa.Table:
-        words = [" ".join(blocks).split(" ") for blocks in group["blocks"].to_pylist()]
-        common = repeated_words(words, run, min_pages)
-        texts = [" ".join(w for w, c in zip(page, drop) if not c) for page, drop in zip(words, common)]
-        return pa.table({"page_id": group["page_id"], "url": group["url"], "text": pa.array(texts, pa.string())})
-
-    kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
-    cleaned = dealt.groupBy("host", "part").applyInArrow(
-        clean, f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
+    loose = read.where("NOT has_main").withColumns({"host": host, "digest": F.sha2("text", 256)})
+    texts = loose.groupBy("host", "digest").agg(F.min("text").alias("text"))
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array, common: pa.Array) -> pa.Array:
+        found = zip(texts.to_pylist(), common.to_pylist())
+        return pa.array([without_runs(t, set(c), run) if c else t for t, c in found], pa.string())
+
+    cleaned = loose.join(common_runs(texts, run, min_pages), ["host", "digest"], "left")
+    return read.where("has_main").select("page_id", "url", "text").unionByName(
+        cleaned.select("page_id", "url", clean("text", "common").alias("text"))
     )
-    return marked.unionByName(cleaned)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -76,3 +76,16 @@ def test_runs_that_pages_of_a_host_share_are_removed(spark):
     rows += [(20, "http://b.example/", f"<p>{shared}</p>"), (21, None, None)]
     got = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {**{i: f"only here: tale {i}" for i in range(8)}, 20: shared, 21: ""}
+
+
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    shared = "all rights reserved by the owners of this site since long ago"
+    rows = [(i, "http://large.example/", f"<p>tale {i}</p>" + f"<p>{shared}</p>" * (i % 1000 == 0)) for i in range(6000)]
+    rows += [(10_000 + i, "http://small.example/", f"<p>tale {i}</p><p>{shared}</p>") for i in range(2)]
+    rows += [(20_000 + i, "http://copies.example/", f"<p>{shared}</p>") for i in range(6)]
+    got = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {
+        **{i: f"tale {i}" for i in range(6000)},
+        **{10_000 + i: f"tale {i}" for i in range(2)},
+        **{20_000 + i: shared for i in range(6)},
+    }
