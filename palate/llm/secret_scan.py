@@ -34,15 +34,14 @@ PLACEHOLDERS = ("example", "changeme", "placeholder", "your", "xxxx", "dummy", "
 TEST_PATHS = ("test", "example", "sample", "fixture", "mock", "docs")
 # Prefixes of access keys that public services document.
 PROVIDER = re.compile(r"(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|xox[abp]-|sk_live_|rk_live_|AIza|npm_|hf_)")
-CANDIDATE = re.compile(
-    r"(?:(?i:token|secret|passw(?:or)?d|pwd|key|auth)[\"']?[ \t]*[:=][ \t]*[\"']?)(?P<value>[^\s\"'<>,;]{8,})"
-    r"|(?<![A-Za-z0-9+/_=-])(?P<run>[A-Za-z0-9+/_=-]{16,})"
-)
+# A credential's name up to its value; the name may go on, as in KEY_ID.
+NAME = r"(?i:token|secret|passw(?:or)?d|pwd|key|auth)(?:s|Id|[_-][A-Za-z0-9_-]{0,32})?[\"']?[ \t]*[:=]"
+# An '&' ends a value only before the next parameter of a URL.
+VALUE = re.compile(NAME + r"[ \t]*[\"']?(?P<value>(?:[^\s\"'<>,;&]|&(?![\w.-]{1,64}=)){8,})")
+# An '=' belongs to a run only as padding at its end.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 # A linear-time test that every text with a candidate passes.
-SUSPECT = (
-    r"[A-Za-z0-9+/_=-]{8}[0-9]|[0-9][A-Za-z0-9+/_=-]{8}"
-    r"|(?i:token|secret|passw(?:or)?d|pwd|key|auth)[\"']?[ \t]*[:=]"
-)
+SUSPECT = r"[A-Za-z0-9+/_-]{8}[0-9]|[0-9][A-Za-z0-9+/_-]{8}|" + NAME
 WORDS = re.compile(r"[^\W\d_]+")
 MARK = "[secret removed]"
 THRESHOLD = 0.5
@@ -50,10 +49,17 @@ THRESHOLD = 0.5
 
 def candidates(text: str | None) -> Iterator[tuple[int, int]]:
     """Start and end of every candidate, in order and apart from each other."""
-    for found in CANDIDATE.finditer(text or ""):
-        start, end = found.span(found.lastgroup)
-        if found.lastgroup == "value" or any(c.isdigit() for c in text[start:end]):
+    text = text or ""
+    values = [found.span("value") for found in VALUE.finditer(text)]
+    at = 0
+    for found in RUN.finditer(text):
+        start, end = found.span()
+        while at < len(values) and values[at][1] <= start:
+            yield values[at]
+            at += 1
+        if (at == len(values) or end <= values[at][0]) and any(c.isdigit() for c in found[0]):
             yield start, end
+    yield from values[at:]
 
 
 def suspects(texts: pa.Array) -> list[str | None]:
@@ -78,21 +84,20 @@ def _coverage(value: str, dictionary: frozenset[str]) -> float:
 def describe(text: str, start: int, end: int, path: str | None, dictionary: frozenset[str]) -> list[float]:
     """The forest's features of one candidate."""
     value = text[start:end]
-    sample = value[:4096]
-    kinds = [_kind(c) for c in sample]
-    counts = Counter(sample)
-    entropy = -sum(n / len(sample) * math.log2(n / len(sample)) for n in counts.values())
+    kinds = [_kind(c) for c in value]
+    counts = Counter(value)
+    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
     before, after = text[max(0, start - 40) : start].lower(), text[end : end + 40].lower()
     near = set(WORDS.findall(before)[-3:] + WORDS.findall(after)[:2])
     place = (path or "").lower()
     return [
         math.log(len(value)),
-        sum(a != b for a, b in zip(kinds, kinds[1:])) / len(sample),
+        sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value),
         entropy,
-        kinds.count(2) / len(sample),
-        kinds.count(3) / len(sample),
-        float(all(c in "0123456789abcdefABCDEF" for c in sample)),
-        _coverage(sample, dictionary),
+        kinds.count(2) / len(value),
+        kinds.count(3) / len(value),
+        float(all(c in "0123456789abcdefABCDEF" for c in value)),
+        _coverage(value, dictionary),
         float(any(name in word for word in near for name in SECRET_NAMES)),
         float(any(name in word for word in near for name in HARMLESS_NAMES)),
         float(before.rstrip(" \"'")[-1:] in ("=", ":")),

@@ -179,3 +179,32 @@ def test_secrets_are_found_and_lookalikes_left(spark):
     got = [r["text"] for r in clean.orderBy("doc_id").collect()]
     assert all(t == f'some words token = "{secret_scan.MARK}" and more' for t in got[:60])
     assert got[60:] == [*texts[60:], None, ""]
+
+
+def test_secrets_in_settings_and_urls_are_found(spark):
+    # All credentials here are made up for the test, with few letters in a row: those would
+    # count as words of so small a corpus.
+    random.seed(9)
+
+    def made_up(n):
+        return "".join(random.choices("0123456789abcdef", k=n))
+
+    forms = ["api_key={}", "DB_PASSWORD={}", "MY_SERVICE_DB_PASSWORD={}", "https://shop.invalid/?access_token={}&page=2"]
+    rows = [(form, made_up(32)) for form in forms for _ in range(20)]
+    rows += [("AWS_ACCESS_KEY_ID={}", "AKIA" + "".join(random.choices("0123456789XZ", k=16))) for _ in range(20)]
+    texts = [form.format(value) for form, value in rows]
+    for text, (_, value) in zip(texts, rows):
+        assert [text[a:b] for a, b in secret_scan.candidates(text)] == [value]
+    assert [*secret_scan.candidates("run " + "ab1+" * 5 + "== end")] == [(4, 26)]
+    numbers = [f"pay {random.randrange(10**15, 10**16)} by card" for _ in range(60)]
+    docs = frame(spark, [(i, t, None, "s", 0) for i, t in enumerate([*texts, *numbers])])
+    model = secret_scan.fit_from_corpus(docs)
+    clean = docs.select("doc_id", secret_scan.redact(F.col("text"), F.col("source"), model, spark).alias("text"))
+    got = [r["text"] for r in clean.orderBy("doc_id").collect()]
+    assert got == [form.format(secret_scan.MARK) for form, _ in rows] + numbers
+
+
+def test_a_long_value_is_judged_by_all_of_it():
+    start = "0" * 5000
+    plain, mixed = (secret_scan.describe(t, 0, len(t), None, frozenset()) for t in (start, start + "aB3/" * 5000))
+    assert plain[2] == 0 and mixed[2] > 1
