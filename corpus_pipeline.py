@@ -27,10 +27,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one row of each near-duplicate group, that with the smallest id."""
+    rows = saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    first = simhash.grouped_rows(rows, shingle_words=3, max_bits=2).where("is_first").select("row_id")
+    return rows.join(first, "row_id", "left_semi").select(*COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

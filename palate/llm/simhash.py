@@ -135,17 +135,17 @@ def link_fingerprints(representatives: DataFrame, max_bits: int = 2) -> DataFram
     shards = (
         representatives.select("id", "fingerprint", F.explode(masks).alias("shard"))
         .groupBy("shard")
-        .agg(F.collect_list("id").alias("ids"), F.collect_list("fingerprint").alias("codes"))
-        .where(F.size("ids") > 1)
-        .select("ids", "codes")
+        .agg(F.collect_list(F.struct("id", "fingerprint")).alias("members"))
+        .where(F.size("members") > 1)
+        .select("members")
     )
 
     def search(batches):
         for batch in batches:
             a, b = [], []
-            for ids, codes in zip(batch.column("ids"), batch.column("codes")):
-                ids = ids.values.to_numpy()
-                for i, j in shard_links(codes.values.to_numpy().view(np.uint64), max_bits):
+            for members in batch.column("members"):
+                ids, codes = (part.to_numpy() for part in members.values.flatten())
+                for i, j in shard_links(codes.view(np.uint64), max_bits):
                     a.append(ids[i])
                     b.append(ids[j])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -153,21 +153,37 @@ def link_fingerprints(representatives: DataFrame, max_bits: int = 2) -> DataFram
     return shards.mapInArrow(search, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` per row of ``docs`` (doc_id, text).
+def grouped_rows(rows: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``doc_id, row_id, fingerprint, component_id, is_first`` per row of ``rows`` (doc_id,
+    row_id, text), whose row_id is unique.
 
-    ``component_id`` is the smallest doc_id reachable over links, the row's own if it
-    has none.  Null and empty texts have fingerprint 0 and are linked like others.
+    One row of each near-duplicate group ``is_first``: that with the smallest doc_id, null
+    being the largest, and then the smallest row_id.  ``component_id`` is its doc_id.
     """
-    bound_batches(docs.sparkSession)
-    prints = saved(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    bound_batches(rows.sparkSession)
+    prints = saved(rows.select("doc_id", "row_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
+    ordered = prints.orderBy(F.asc_nulls_last("doc_id"), "row_id")
+    prints = saved(ordered.withColumn("place", F.monotonically_increasing_id()), "places")
+    distinct = prints.groupBy("fingerprint").agg(F.min("place").alias("id"), F.min("doc_id").alias("component_id"))
     links = link_fingerprints(distinct, max_bits) if max_bits else distinct.selectExpr("id a", "id b").limit(0)
     groups = connected_components(links)
     named = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+        "fingerprint", F.coalesce("component", "id").alias("first")
     )
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    firsts = distinct.select(F.col("id").alias("first"), "component_id")
+    return prints.join(named.join(firsts, "first"), "fingerprint").select(
+        "doc_id", "row_id", "fingerprint", "component_id", (F.col("place") == F.col("first")).alias("is_first")
+    )
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` per row of ``docs`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id reachable over links, the row's own if it
+    has none.  Null and empty texts have fingerprint 0 and are linked like others.
+    """
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
+    return grouped_rows(rows, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
