@@ -19,8 +19,11 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language (no text or no letter); fill a missing ``lang``."""
+    """Drop documents without a language (no text or no letter); fill a missing ``lang``,
+    which stays missing if no document has one to learn from."""
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     found = docs.withColumn("found", language_id.identify(F.col("text"), model, spark))
     kept = found.where(F.col("found.lang") != language_id.UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "found.lang")).select(*COLUMNS)
