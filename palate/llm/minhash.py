@@ -10,9 +10,9 @@ compared with the next ``NEIGHBOURS``.  So depth adapts by itself: where few doc
 share a prefix it suffices to share one or two hashes, in crowded regions it takes more.
 Neighbours whose signatures agree enough are candidates.
 
-Candidates are confirmed on their full sets, in two steps: first each document with the
-smallest of the similar ones around it, then only pairs that this left in different
-groups.  A large group of copies thus costs some comparisons per member, not per pair.
+Candidates are confirmed on their full sets, in two steps: first each document's most
+similar neighbours, then only pairs that this left in different groups.  A large group of
+copies thus costs some comparisons per member, not one per pair.
 """
 
 from __future__ import annotations
@@ -31,10 +31,11 @@ from palate.llm.components import connected_components
 from palate.llm.repeats import BASE
 from palate.llm.tables import bound_batches, read_table, saved
 
-HASHES = 100
+HASHES = 200
+BYTES = HASHES // 2
 ORDERS = 20
-NEIGHBOURS = 32
-MARGIN = 0.16  # four standard deviations of the similarity that signatures show
+NEIGHBOURS = 12
+MARGIN = 0.09  # three standard deviations of the similarity that signatures show
 SHINGLES_AT_ONCE = 1 << 14
 ROWS_AT_ONCE = 1 << 15
 FACTORS = np.random.default_rng(7).integers(1 << 63, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -54,12 +55,20 @@ def shingle_set(text: str | None, shingle_words: int = 5) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """One byte of each minimum hash."""
+    """Four bits of each minimum hash."""
     lowest = np.full(HASHES, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), SHINGLES_AT_ONCE):
         block = shingles[at : at + SHINGLES_AT_ONCE, None] * FACTORS
         lowest = np.minimum(lowest, block.min(axis=0))
-    return (lowest * np.uint64(BASE) >> np.uint64(56)).astype(np.uint8).tobytes()
+    bits = (lowest * np.uint64(BASE) >> np.uint64(60)).astype(np.uint8)
+    return (bits[::2] << 4 | bits[1::2]).tobytes()
+
+
+def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The similarity that pairs of signatures show, less what four bits share by chance."""
+    differ = one ^ other
+    equal = np.count_nonzero(differ & 15 == 0, axis=1) + np.count_nonzero(differ < 16, axis=1)
+    return (equal / HASHES - 1 / 16) * 16 / 15
 
 
 def sign_documents(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
@@ -84,34 +93,22 @@ def sign_documents(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
 
 
 def neighbours(order: np.ndarray, signs: np.ndarray, ids: np.ndarray, known: int, least: float) -> list[np.ndarray]:
-    """Candidates among sorted rows as ``a, b, is_first``; pairs of the first ``known`` rows
-    are left out.  ``is_first`` marks a row with the smallest of its run of similar rows."""
-    rows = np.arange(len(ids))
-
-    def alike(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        return (signs[i] == signs[j]).mean(axis=1) * (order[i] == order[j])
-
-    run = np.concatenate([[0], np.cumsum(alike(rows[:-1], rows[1:]) < least)]) if len(ids) else rows
-    by_id = np.lexsort((ids, run))
-    smallest = by_id[np.searchsorted(run[by_id], run)]
-    to_smallest = alike(rows, smallest)
-    close = to_smallest >= least
-    found = [(rows[close], smallest[close], np.ones(close.sum(), dtype=bool))]
-    sure = np.where(to_smallest >= 1 - (1 - least) / 4, smallest, -1 - rows)
+    """``a, b, likeness`` of sorted rows that are at most ``NEIGHBOURS`` apart and at least
+    ``least`` alike; pairs among the first ``known`` rows are left out."""
+    found = [(ids[:0], ids[:0], np.zeros(0))]
     for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-        i, j = rows[:-step], rows[step:]
-        wanted = (j >= known) & (sure[i] != sure[j])
-        i, j = i[wanted], j[wanted]
-        close = alike(i, j) >= least
-        found.append((i[close], j[close], np.zeros(close.sum(), dtype=bool)))
-    i, j, first = (np.concatenate(part) for part in zip(*found))
-    other = ids[i] != ids[j]
-    return [np.minimum(ids[i], ids[j])[other], np.maximum(ids[i], ids[j])[other], first[other]]
+        later = np.arange(max(known, step), len(ids))
+        later = later[order[later] == order[later - step]]
+        alike = likeness(signs[later], signs[later - step])
+        later, alike = later[alike >= least], alike[alike >= least]
+        found.append((ids[later], ids[later - step], alike))
+    one, other, alike = (np.concatenate(part) for part in zip(*found))
+    return [np.minimum(one, other), np.maximum(one, other), alike]
 
 
 def candidate_pairs(sets: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``a, b, is_first`` between the ids of ``sets`` (id, signature) that may be similar."""
-    turn = HASHES // ORDERS
+    """``a, b, likeness`` between the ids of ``sets`` (id, signature) that may be similar."""
+    turn = BYTES // ORDERS
     orders = [
         F.struct(
             F.lit(k).alias("order"),
@@ -130,9 +127,9 @@ def candidate_pairs(sets: DataFrame, similarity: float = 0.8) -> DataFrame:
         def found() -> pa.RecordBatch:
             table = pa.Table.from_batches(held).combine_chunks()
             keys = table.column("key").combine_chunks()
-            signs = np.frombuffer(b"".join(keys.to_pylist()), dtype=np.uint8).reshape(-1, HASHES)
+            signs = np.frombuffer(b"".join(keys.to_pylist()), dtype=np.uint8).reshape(-1, BYTES)
             parts = neighbours(table.column("order").to_numpy(), signs, table.column("id").to_numpy(), known, similarity - MARGIN)
-            return pa.RecordBatch.from_arrays([pa.array(p) for p in parts], ["a", "b", "is_first"])
+            return pa.RecordBatch.from_arrays([pa.array(p) for p in parts], ["a", "b", "likeness"])
 
         held, known, size = [], 0, 0
         for batch in batches:
@@ -145,8 +142,8 @@ def candidate_pairs(sets: DataFrame, similarity: float = 0.8) -> DataFrame:
         if size > known:
             yield found()
 
-    pairs = rows.mapInArrow(compare, "a long, b long, is_first boolean")
-    return pairs.groupBy("a", "b").agg(F.max("is_first").alias("is_first"))
+    pairs = rows.mapInArrow(compare, "a long, b long, likeness double")
+    return pairs.groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
 
 
 def _similar(similarity: float) -> Column:
@@ -185,11 +182,13 @@ def link_sets(sets: DataFrame, texts: DataFrame, shingle_words: int = 5, similar
     owned = texts.join(owners, ["doc_id", "mark"]).dropDuplicates(["doc_id", "mark"])
     shingles = saved(owned.select("id", shingles_of(F.col("text")).alias("shingles")), "shingles")
 
-    links = saved(confirmed(pairs.where("is_first"), shingles, similarity), "confirmed")
+    nearest = pairs.groupBy("b").agg(F.max_by("a", "likeness").alias("a"))
+    nearest = nearest.unionByName(pairs.groupBy("a").agg(F.max_by("b", "likeness").alias("b"))).distinct()
+    links = saved(confirmed(nearest, shingles, similarity), "confirmed")
     groups = saved(connected_components(links), "groups")
     of_a, of_b = (groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")) for side in "ab")
     apart = (
-        pairs.where("not is_first").join(of_a, "a", "left").join(of_b, "b", "left")
+        pairs.join(of_a, "a", "left").join(of_b, "b", "left")
         .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
     )
     more = saved(confirmed(apart, shingles, similarity), "confirmed")
