@@ -17,19 +17,21 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palate.llm.packing import SPACE
 from palate.llm.tables import bound_batches, read_table, saved
 
-# Neither tokenizer joins a word with a single space that follows it.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+# Both tokenizers cut before a space that follows a text and precedes a visible character.
+# Texts with other spaces are taken whole.
+UNEVEN = f" [{SPACE}\x1c-\x1f]|^ | $"
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -62,15 +64,14 @@ class Lists:
         return self.ids[np.arange(ends[-1]) + np.repeat(self.edges[which] - ends[:-1], sizes)], ends[edges]
 
 
-def distinct_in_rows(row: np.ndarray, values: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ``values`` of each row, how often each occurs, and the rows' edges."""
-    order = np.lexsort((values, row))
-    row, values = row[order], values[order]
-    new = np.ones(len(values), dtype=bool)
-    new[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
-    first = np.flatnonzero(new)
-    times = np.diff(np.append(first, len(values)))
-    return values[first], times, np.searchsorted(row[first], np.arange(rows + 1)).astype(np.int32)
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of the texts, the number of each word in them, and their edges."""
+    uneven = pc.match_substring_regex(texts, UNEVEN).to_numpy(zero_copy_only=False)
+    rows = np.arange(len(texts))
+    whole = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32)), texts)
+    parts = pa.concat_arrays([pc.split_pattern(texts, " "), whole]).take(pa.array(np.where(uneven, rows + len(texts), rows)))
+    words = parts.flatten().dictionary_encode()
+    return words.dictionary.to_pylist(), words.indices.to_numpy(), parts.offsets.to_numpy().astype(np.int64)
 
 
 class Aligner:
@@ -104,16 +105,13 @@ class Aligner:
         a = self.byte_bpe.encode_batch([f" {w}" for w in words], add_special_tokens=False)
         return [x.ids for x in a], self.pieces.encode(words, num_threads=1)
 
-    def align(self, texts: list[str]) -> pa.RecordBatch:
+    def align(self, texts: pa.Array) -> pa.RecordBatch:
         """Per text its measures, the digest of its groups, its distinct pairs and how
         often each is linked.  Equal words are tokenised once."""
-        split = [BETWEEN_WORDS.split(t) for t in texts]
-        known = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-        a_ids, b_ids = (Lists(ids) for ids in self.tokens(list(known)))
-        joined = zip(known, a_ids.joined(self.a_bytes), b_ids.joined(self.b_bytes))
+        words, word, edges = split_words(texts)
+        a_ids, b_ids = (Lists(ids) for ids in self.tokens(words))
+        joined = zip(words, a_ids.joined(self.a_bytes), b_ids.joined(self.b_bytes))
         exact = np.array([a == b == f" {w}".encode() for w, a, b in joined])
-        edges = np.cumsum([0, *map(len, split)])
-        word = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=int(edges[-1]))
         used = np.logical_and.reduceat(exact[word], edges[:-1])
         word = word[np.repeat(used, np.diff(edges))]
         edges = np.cumsum([0, *(np.diff(edges) * used)])
@@ -121,27 +119,34 @@ class Aligner:
         # Tokens of all texts in one row; both rows have the same bytes.
         (a, a_edges), (b, b_edges) = a_ids.take(word, edges), b_ids.take(word, edges)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        a_last, b_last = np.searchsorted(a_ends, shared) + 1, np.searchsorted(b_ends, shared) + 1
-        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
-        b_first = np.concatenate([[0], b_last[:-1]]).astype(np.int64)
-        group_edges = np.searchsorted(a_last, a_edges, side="right")
-
-        partners = (b_last - b_first)[a_group]
+        same = np.searchsorted(b_ends, a_ends)
+        a_closes = b_ends[same] == a_ends if len(a) else np.zeros(0, dtype=bool)
+        b_closes = np.zeros(len(b), dtype=bool)
+        b_closes[same[a_closes]] = True
+        groups = np.concatenate([[0], np.cumsum(a_closes)])  # closed before each token
+        a_firsts, b_firsts = (np.append(0, np.flatnonzero(c) + 1) for c in (a_closes, b_closes))
+        partners = np.diff(b_firsts)[groups[:-1]]
         links = np.concatenate([[0], np.cumsum(partners)])
-        other = np.arange(links[-1]) - np.repeat(links[:-1] - b_first[a_group], partners)
+        other = np.arange(links[-1]) - np.repeat(links[:-1] - b_firsts[groups[:-1]], partners)
         text = np.repeat(np.arange(len(texts)), np.diff(links[a_edges]))
-        pairs, times, pair_edges = distinct_in_rows(text, np.repeat(a, partners) << 32 | b[other], len(texts))
+        keys = np.sort((text * len(self.a_sizes) + np.repeat(a, partners)) * len(self.b_sizes) + b[other])
+        del other, text
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        times = np.diff(np.append(first, len(keys)))
+        text, pair = np.divmod(keys[first], len(self.a_sizes) * len(self.b_sizes))
+        pairs = pair // len(self.b_sizes) << 32 | pair % len(self.b_sizes)
+        pair_edges = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
 
         # The groups as text: each id with the sign after it.
         signs = np.empty(len(a) + len(b), dtype=np.int64)
-        signs[np.arange(len(a)) + b_first[a_group]] = a * 3 + np.isin(np.arange(1, len(a) + 1), a_last, assume_unique=True)
-        signs[np.arange(len(b)) + a_last[b_group]] = b * 3 + 2 * np.isin(np.arange(1, len(b) + 1), b_last, assume_unique=True)
+        signs[np.arange(len(a)) + b_firsts[groups[:-1]]] = a * 3 + a_closes
+        b_groups = np.cumsum(b_closes) - b_closes
+        signs[np.arange(len(b)) + a_firsts[b_groups + 1]] = b * 3 + 2 * b_closes
         written = self.written.take(pa.array(signs))
         ends = np.frombuffer(written.buffers()[1], dtype=np.int64)[a_edges + b_edges]
         letters = memoryview(written.buffers()[2] or b"")
         digests = [hashlib.sha256(letters[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(ends.tolist(), ends[1:].tolist())]
-        columns = [np.diff(e) for e in (a_edges, b_edges, group_edges, links[a_edges])]
+        columns = [np.diff(e) for e in (a_edges, b_edges, groups[a_edges], links[a_edges])]
         lists = [pa.ListArray.from_arrays(pair_edges, pa.array(v)) for v in (pairs, times)]
         return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(digests, pa.string()), *lists], [*MEASURES, "groups_sha256", "pairs", "times"])
 
@@ -152,14 +157,13 @@ def align_texts(docs: DataFrame, byte_bpe_file: str, piece_model_file: str) -> D
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_bpe_file, piece_model_file)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            if texts:
-                keys = pa.array([hashlib.sha256(t.encode()).digest() for t in texts], pa.binary())
-                found = aligner.align(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [keys, batch.column("copies"), *found.columns], ["digest", "copies", *found.schema.names]
-                )
+        for rows in batches:
+            texts = rows.column("text")
+            keys = pa.array([hashlib.sha256(t.as_py().encode()).digest() for t in texts], pa.binary())
+            found = aligner.align(texts)
+            yield pa.RecordBatch.from_arrays(
+                [keys, rows.column("copies"), *found.columns], ["digest", "copies", *found.schema.names]
+            )
 
     columns = "digest binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
     texts = docs.where("text <> ''").groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
@@ -192,7 +196,7 @@ def align_tokenizers(docs: DataFrame, byte_bpe_file: str, piece_model_file: str,
     A null or empty text, and one whose tokens do not join to the text again, has no
     tokens: zeros and an empty digest.  Repeated rows and null ids are kept as they are.
     """
-    bound_batches(docs.sparkSession, 4 << 20)
+    bound_batches(docs.sparkSession, 1 << 20)
     aligned = saved(align_texts(docs, byte_bpe_file, piece_model_file), "aligned-texts")
     counts = saved(count_pairs(aligned), "counted-pairs")
     table = _most_frequent(counts, frequent_pairs).toArrow().sort_by("pair")
