@@ -92,18 +92,32 @@ def sign_documents(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, mark long, n_shingles long, digest binary, signature binary")
 
 
-def neighbours(order: np.ndarray, signs: np.ndarray, ids: np.ndarray, known: int, least: float) -> list[np.ndarray]:
-    """``a, b, likeness`` of sorted rows that are at most ``NEIGHBOURS`` apart and at least
-    ``least`` alike; pairs among the first ``known`` rows are left out."""
-    found = [(ids[:0], ids[:0], np.zeros(0))]
+def neighbours(
+    order: np.ndarray, signs: np.ndarray, ids: np.ndarray, known: int, similarity: float
+) -> list[np.ndarray]:
+    """``a, b, likeness`` of sorted rows at most ``NEIGHBOURS`` apart that may be similar.
+
+    Pairs among the first ``known`` rows are left out.  Rows that are surely similar form
+    trees, each row hanging from the most similar one before it; no other pairs are needed
+    inside a tree.
+    """
+    rows = np.arange(len(ids))
+    above, best = rows.copy(), np.full(len(ids), similarity + MARGIN)
+    found = [(rows[:0], rows[:0], np.zeros(0))]
     for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-        later = np.arange(max(known, step), len(ids))
-        later = later[order[later] == order[later - step]]
+        later = rows[step:][order[step:] == order[:-step]]
         alike = likeness(signs[later], signs[later - step])
-        later, alike = later[alike >= least], alike[alike >= least]
-        found.append((ids[later], ids[later - step], alike))
-    one, other, alike = (np.concatenate(part) for part in zip(*found))
-    return [np.minimum(one, other), np.maximum(one, other), alike]
+        better = alike > best[later]
+        above[later[better]], best[later[better]] = later[better] - step, alike[better]
+        close = (alike >= similarity - MARGIN) & (later >= known)
+        found.append((later[close], later[close] - step, alike[close]))
+    later, earlier, alike = (np.concatenate(part) for part in zip(*found))
+    top = above[above]
+    while (top != top[top]).any():
+        top = top[top]
+    needed = (top[later] != top[earlier]) | (above[later] == earlier)
+    one, other = ids[later[needed]], ids[earlier[needed]]
+    return [np.minimum(one, other), np.maximum(one, other), alike[needed]]
 
 
 def candidate_pairs(sets: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -128,7 +142,7 @@ def candidate_pairs(sets: DataFrame, similarity: float = 0.8) -> DataFrame:
             table = pa.Table.from_batches(held).combine_chunks()
             keys = table.column("key").combine_chunks()
             signs = np.frombuffer(b"".join(keys.to_pylist()), dtype=np.uint8).reshape(-1, BYTES)
-            parts = neighbours(table.column("order").to_numpy(), signs, table.column("id").to_numpy(), known, similarity - MARGIN)
+            parts = neighbours(table.column("order").to_numpy(), signs, table.column("id").to_numpy(), known, similarity)
             return pa.RecordBatch.from_arrays([pa.array(p) for p in parts], ["a", "b", "likeness"])
 
         held, known, size = [], 0, 0
