@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -151,12 +152,18 @@ class Aligner:
         return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(digests, pa.string()), *lists], [*MEASURES, "groups_sha256", "pairs", "times"])
 
 
+@lru_cache(maxsize=1)
+def loaded(byte_bpe_file: str, piece_model_file: str) -> Aligner:
+    """One aligner for all tasks of a worker."""
+    return Aligner(byte_bpe_file, piece_model_file)
+
+
 def align_texts(docs: DataFrame, byte_bpe_file: str, piece_model_file: str) -> DataFrame:
     """One row per distinct, not empty text of ``docs``: its SHA-256 ``digest``, ``copies``,
     measures, ``groups_sha256``, linked ``pairs`` and their ``times``."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_bpe_file, piece_model_file)
+        aligner = loaded(byte_bpe_file, piece_model_file)
         for rows in batches:
             texts = rows.column("text")
             keys = pa.array([hashlib.sha256(t.as_py().encode()).digest() for t in texts], pa.binary())
