@@ -29,7 +29,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+def bound_batches(spark: SparkSession, size: int = 2 << 20) -> None:
     """Make the session send rows to Python in batches of about ``size`` bytes from here
     on.  Its default allows 64 MB, which becomes several times that in a worker."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
