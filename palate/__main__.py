@@ -8,7 +8,9 @@
 ``json`` folders hold JSON-lines reviews (the default); ``parquet`` folders hold
 the typed review table.  Streams take one new file per micro-batch.  Without
 ``--every`` a stream processes the files present and stops; with it, it starts
-a micro-batch every that many seconds until interrupted.  The checkpoint folder
+a micro-batch every that many seconds until interrupted.  A JSON line that is not a
+well-typed review stops a stream, and its micro-batch writes nothing; with ``--lenient``
+it counts as a review with the fields that can be read.  The checkpoint folder
 also holds the job's state; reuse it to resume, take a new one to start fresh.
 """
 
@@ -34,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         if stream:
             s.add_argument("checkpoint", help="checkpoint and state folder")
             s.add_argument("--every", type=float, default=None, help="seconds between micro-batches")
+            s.add_argument("--lenient", action="store_true", help="count unreadable lines as reviews without values")
         s.add_argument("--ratio", type=float, default=DEFAULT_MAX_NEGATIVE_RATIO, help="maximum Negative share")
         s.add_argument("--format", choices=("json", "parquet"), default="json")
 
@@ -60,7 +63,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         job(spark, args.source, args.result, args.ratio)
         return
     if args.format == "json":
-        stream, prepare = text_file_stream(spark, args.source), jobs.reviews_from_lines
+        stream, prepare = text_file_stream(spark, args.source), jobs.reviews_from_lines if args.lenient else jobs.strict_reviews_from_lines
     else:
         stream, prepare = review_file_stream(spark, args.source), jobs.reviews_as_is
     state = f"{args.checkpoint.rstrip('/')}/state"

@@ -13,12 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palate.functions.labels import NEGATIVE, POSITIVE, is_negative
 from palate.functions.schema import RANKED_FIELDS
 from palate.operators.dedup import first_deliveries
 from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines
-from palate.operators.stats import group_stats
-from palate.sources.json_lines import infer_json_fields, read_review_lines, scan_review_json
+from palate.operators.stats import exact_group_stats, group_stats, merge_spellings
+from palate.sources.json_lines import (
+    JSON_OPTIONS,
+    infer_json_fields,
+    is_blank,
+    read_review_lines,
+    reviews_with_any_number,
+    scan_review_json,
+)
 from palate.session import materialize
 from palate.sources.reviews import read_reviews
 from palate.sources.sinks import write_ranking_text
@@ -82,39 +88,34 @@ def ranking_inferred_job(
     result_dir: str,
     max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO,
 ) -> DataFrame:
-    """Rank a JSON-lines folder read with an inferred schema.
+    """Rank a JSON-lines folder whose schema is inferred.
 
-    The three fields are taken as inference typed them: a ``points`` field
-    with a fractional value is inferred as a double and a quoted one makes it
-    a string, so the score is a double; points that do not read as numbers
-    count 0.  Lines that are not objects are neutral reviews of the null group.
+    The three fields are found by their exact names and taken as inference typed them:
+    ``points`` with a fraction make the score a double, and quoted ones make the field text,
+    of which those that read as numbers count.  A field that no line has is null.  Lines
+    that are not objects are neutral reviews of the null group.
     """
-    inferred = spark.read.options(allowSingleQuotes="false", lineSep="\n").json(folder)
-    names = set(inferred.columns)
-
-    def field(name: str, kind: str):
-        return F.col(name).try_cast(kind) if name in names else F.lit(None).cast(kind)
-
-    reviews = inferred.select(
-        field("cuisine", "string").alias("cuisine"),
-        field("evaluation", "string").alias("evaluation"),
-        field("points", "double").alias("points"),
-    )
-    signed = F.when(F.col("evaluation") == POSITIVE, F.col("points")).when(
-        F.col("evaluation") == NEGATIVE, -F.col("points")
-    )
-    stats = materialize(
-        reviews.groupBy("cuisine").agg(
-            F.count(F.lit(1)).alias("total_reviews"),
-            F.count_if(is_negative()).alias("negative_reviews"),
-            F.coalesce(F.sum(signed), F.lit(0.0)).alias("score"),
-        )
-    )
-    ranked = rank_cuisines(stats, max_negative_ratio)
+    types = {r["field"]: r["type"] for r in infer_json_fields(spark, folder).where(F.col("field").isin(*RANKED_FIELDS.names)).collect()}
+    lines = read_review_lines(spark, folder).where(~is_blank("line"))
+    schema = ", ".join(f"{name} STRING" for name in RANKED_FIELDS.names)
+    fields = lines.select(F.from_json("line", schema, JSON_OPTIONS).alias("found")).select("found.*")
+    number = "bigint" if types.get("points") == "BIGINT" else "double"
+    reviews = fields.withColumn("points", F.col("points").try_cast(number).cast("string"))
+    ranked = rank_cuisines(materialize(exact_group_stats(reviews)), max_negative_ratio)
     write_ranking_text(ranked, result_dir)
     return ranked
 
 
+def rank_exact_points(lines: DataFrame, max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO) -> DataFrame:
+    """Rank JSON lines with whole and fractional points counted in full."""
+    return rank_cuisines(materialize(exact_group_stats(reviews_with_any_number(lines))), max_negative_ratio)
+
+
+def rank_merged_names(reviews: DataFrame, max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO) -> DataFrame:
+    """Rank cuisines whose names may be spelled in several ways, each cuisine once."""
+    return rank_cuisines(materialize(merge_spellings(group_stats(reviews))), max_negative_ratio)
+
+
 def rank_first_deliveries(
     reviews: DataFrame, max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO
 ) -> DataFrame:
@@ -125,7 +126,9 @@ def rank_first_deliveries(
 __all__ = [
     "RANKING_COLUMNS",
     "infer_json_fields",
+    "rank_exact_points",
     "rank_first_deliveries",
+    "rank_merged_names",
     "rank_reviews",
     "ranking_batch_job",
     "ranking_inferred_job",

@@ -23,9 +23,17 @@ from palate.operators.scope import (
 )
 from palate.operators.stats import group_stats as group_stats_op
 from palate.operators.stats import with_average
-from palate.plans.ranking import rank_first_deliveries, rank_groups, rank_reviews, ranking_batch_job
+from palate.plans.ranking import (
+    rank_exact_points,
+    rank_first_deliveries,
+    rank_groups,
+    rank_merged_names,
+    rank_reviews,
+    ranking_batch_job,
+)
 from palate.session import fresh_dir, materialize
-from palate.sources.json_lines import parse_review_lines, typed_reviews
+from palate.sources.json_lines import is_blank, parse_review_lines, typed_reviews
+from palate.sources.records import record_digest, sorted_lines
 from palate.sources.lines import read_numbered_text
 from palate.sources.reviews import project_fields as project_fields_op
 from palate.sources.reviews import read_reviews
@@ -247,6 +255,16 @@ def ranking_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_groups(reviews_table(spark, tables_dir), key="reviewer_id")
 
 
+def ranking_merged_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dataset's ranking with the spellings of one name taken together."""
+    return rank_merged_names(reviews_table(spark, tables_dir))
+
+
+def ranking_fractional_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's ranking with fractional points counted in full."""
+    return rank_exact_points(feed_lines_table(spark, tables_dir))
+
+
 FORMAT_RESULT_SQL = f"""SELECT cuisine,
        {{'total_reviews': total_reviews, 'negative_reviews': negative_reviews,
         'score': score, 'avg_points': avg_points}} AS stats,
@@ -302,13 +320,45 @@ FEED_BATCH_ASSIGNMENT_SQL = """SELECT file_id, path,
 FROM feed_files"""
 
 
-def feed_batch_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number feed files 0, 1, ... by arrival time, ties by path (code-point order)."""
-    files = feed_files_table(spark, tables_dir).select("file_id", "path", "arrived_at")
-    ranked = rank_by(files, (F.asc("arrived_at"), F.asc("path")), name="_order", counted_rows=files.count())
+def feed_batch_assignment(
+    spark: SparkSession, tables_dir: str, feed: str = "feed", order: tuple[str, ...] = ("arrived_at", "path")
+) -> DataFrame:
+    """Number a feed's files 0, 1, ... by arrival time, ties by path (code-point order)."""
+    files = spark.read.parquet(f"{tables_dir}/{feed}_files.parquet").select("file_id", "path", "arrived_at")
+    ranked = rank_by(files, [F.asc(c) for c in order], name="_order", counted_rows=files.count())
     return ranked.select("file_id", "path", (F.col("_order") - 1).alias("batch_no"))
 
 
+def reconcile_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for every line of every feed file.
+
+    A record is new in the first file (and line) that holds it.  Only the digests of
+    records are compared, and each one's first place names the file it counts for.
+    """
+    batches = materialize(feed_batch_assignment(spark, tables_dir).select("file_id", "batch_no"))
+    lines = feed_lines_table(spark, tables_dir)
+    counted = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(is_blank("line")).alias("blank")
+    )
+    records = materialize(
+        sorted_lines(lines, keep=("file_id", "line_no")).select(
+            "file_id", "line_no", F.when(F.col("reason").isNull(), record_digest()).alias("record")
+        )
+    )
+    readable = records.groupBy("file_id").agg(
+        F.count("record").alias("good"), F.count_if(F.col("record").isNull()).alias("unreadable")
+    )
+    placed = records.where("record is not null").join(batches, "file_id")
+    first = placed.groupBy("record").agg(F.min(F.struct("batch_no", "file_id", "line_no")).alias("first"))
+    new = first.groupBy(F.col("first.file_id").alias("file_id")).agg(F.count(F.lit(1)).alias("new_reviews"))
+    found = batches.join(counted, "file_id", "left").join(readable, "file_id", "left").join(new, "file_id", "left")
+    found = found.fillna(0)
+    return found.select(
+        "file_id", "batch_no", "lines", "blank", "unreadable",
+        (F.col("good") - F.col("new_reviews")).alias("repeated"), "new_reviews",
+    )
+
+
 PARSED_COLUMNS = (
     "file_id",
     "line_no",

@@ -132,6 +132,21 @@ def typed_reviews(parsed: DataFrame, keep: Sequence[str] = (), fields: T.StructT
     return parsed.select(*keep, *[f.name for f in fields.fields])
 
 
+def reviews_with_any_number(lines: DataFrame) -> DataFrame:
+    """``cuisine, evaluation, points`` of non-blank lines, with ``points`` as the decimal text
+    of any JSON number; quoted numbers and other values are null.
+
+    Numbers keep up to 38 digits; longer ones, and those with an exponent, are taken as
+    the double nearest to them.
+    """
+    fields = T.StructType([REVIEW_FIELDS["cuisine"], REVIEW_FIELDS["evaluation"]])
+    parsed = parse_review_lines(lines, fields=fields)
+    value = F.from_json("line", "points variant", JSON_OPTIONS)["points"]
+    parsed = parsed.withColumn("value", F.when(~F.col("malformed"), value))
+    is_number = F.schema_of_variant("value").rlike("^(BIGINT|DECIMAL.*|DOUBLE)$")
+    return parsed.select("cuisine", "evaluation", F.when(is_number, F.variant_get("value", "$", "string")).alias("points"))
+
+
 def read_review_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file in ``folder`` as ``line`` (line breaks are ``\\n``)."""
     return spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
@@ -158,25 +173,43 @@ def fail_on_corrupt(parsed: DataFrame, where: Column | None = None, what: Column
     return parsed.withColumn("_guard", guard).where(F.col("_guard").isNull()).drop("_guard")
 
 
-def infer_json_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """The schema Spark infers for a JSON-lines folder, one row per field.
+def _value_kind(value: Column, text: Column) -> Column:
+    """The column type that holds a JSON value; null for a JSON null.  ``text`` is the value
+    as text, which tells ``2.0`` from ``2``."""
+    kind = F.schema_of_variant(value)
+    number = kind.rlike("^(BIGINT|DECIMAL.*|DOUBLE)$")
+    return (
+        F.when(kind == "VOID", None)
+        .when(kind == "BOOLEAN", "BOOLEAN")
+        .when(number, F.when(text.rlike("^-?[0-9]+$"), "BIGINT").otherwise("DOUBLE"))
+        .otherwise("STRING")
+    )
+
 
-    Inference samples nothing: it reads every line.  Timestamps are not
-    inferred, so time-like text stays a string.  ``_corrupt_record`` is listed
-    when some non-blank line is not a JSON object.
+def infer_json_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of a JSON-lines folder and the type that holds all values of each:
+    ``field, type``.
+
+    Every line is read.  Names count as they are written, so ``cuisine`` and ``Cuisine`` are
+    two fields.  Whole numbers are ``BIGINT``, numbers with a fraction make a field
+    ``DOUBLE``, and mixed kinds or nothing but nulls make it ``STRING``.  Text that looks
+    like a time stays text.  ``_corrupt_record`` is listed when some non-blank line is not
+    a JSON object.
     """
-    reader = spark.read.options(
-        allowSingleQuotes="false", prefersDecimal="false", inferTimestamp="false", lineSep="\n"
+    lines = read_review_lines(spark, folder).where(~is_blank("line"))
+    parsed = lines.select(_one_value(F.col("line")).alias("line")).select(
+        F.from_json("line", "map<string, variant>", JSON_OPTIONS).alias("fields"),
+        F.from_json("line", "map<string, string>", JSON_OPTIONS).alias("texts"),
+    )
+    values = parsed.select("texts", F.col("fields").isNull().alias("corrupt"), F.explode_outer("fields").alias("field", "value"))
+    kinds = values.select(
+        F.when(F.col("corrupt"), CORRUPT_COLUMN).otherwise(F.col("field")).alias("field"),
+        _value_kind(F.col("value"), F.element_at("texts", F.col("field"))).alias("kind"),
+    )
+    found = kinds.where("field is not null").groupBy("field").agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
+    kind = (
+        F.when(F.size("kinds") == 1, F.col("kinds")[0])
+        .when(F.col("kinds") == F.array(F.lit("BIGINT"), F.lit("DOUBLE")), "DOUBLE")
+        .otherwise("STRING")
     )
-    schema = reader.json(folder).schema
-    rows = [(f.name, f.dataType.simpleString().upper()) for f in schema.fields]
-    names = {name for name, _ in rows}
-    if CORRUPT_COLUMN not in names:
-        # Inference reads a bare ``null`` line as an empty record; it is still
-        # not a JSON object, so the folder holds a corrupt record.
-        lines = read_review_lines(spark, folder)
-        probe = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())])
-        not_object = F.from_json(F.col("line"), probe, JSON_OPTIONS)[CORRUPT_COLUMN].isNotNull()
-        if not lines.where(~is_blank("line") & not_object).isEmpty():
-            rows.append((CORRUPT_COLUMN, "STRING"))
-    return spark.createDataFrame(rows, "field string, type string")
+    return found.select("field", kind.alias("type"))

@@ -27,10 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from palate.functions.labels import NEGATIVE, POSITIVE, is_negative, signed_points
+from palate.functions.labels import NEGATIVE, POSITIVE
 from palate.functions.schema import RANKED_FIELDS
 from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines, scope_profile, scope_summary
-from palate.operators.stats import STAT_COLUMNS, merge_stats
+from palate.operators.stats import STAT_COLUMNS, counters, merge_stats
 from palate.operators.windows import assign_time_windows
 from palate.session import materialize
 from palate.sources.json_lines import parse_review_lines
@@ -128,11 +128,7 @@ def _write(out: DataFrame, path: str, text: bool) -> None:
 def _counters(reviews: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Per-cuisine counters, plus the count of unreadable lines when the
     reviews carry a ``_bad`` flag (one aggregation, one scan)."""
-    aggs = [
-        F.count(F.lit(1)).alias("total_reviews"),
-        F.count_if(is_negative()).alias("negative_reviews"),
-        F.coalesce(F.sum(signed_points()), F.lit(0)).cast("bigint").alias("score"),
-    ]
+    aggs = counters()
     if BAD_COLUMN in reviews.columns:
         aggs.append(F.count_if(F.col(BAD_COLUMN)).alias(BAD_COLUMN))
     return reviews.groupBy(*scope, "cuisine").agg(*aggs)
@@ -445,16 +441,12 @@ def watermarked_window_counters(
     reviews = prepare(stream, -1) if prepare else stream
     slide = f"{slide_seconds} seconds" if slide_seconds and slide_seconds != length_seconds else None
     window = F.window("file_time", f"{length_seconds} seconds", slide)
-    counters = (
+    found = (
         reviews.withWatermark("file_time", delay)
         .groupBy(window.alias("w"), "cuisine")
-        .agg(
-            F.count(F.lit(1)).alias("total_reviews"),
-            F.count_if(is_negative()).alias("negative_reviews"),
-            F.coalesce(F.sum(signed_points()), F.lit(0)).cast("bigint").alias("score"),
-        )
+        .agg(*counters())
     )
-    return counters.select(
+    return found.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cuisine", *STAT_COLUMNS
     )
 
@@ -489,8 +481,31 @@ class ClosedWindows:
             closed.unpersist()
 
 
+class LateRowsDropped(RuntimeError):
+    """Reviews came after their window had closed and were not counted."""
+
+
+def _stop_if_rows_were_dropped(query: StreamingQuery) -> None:
+    dropped = {
+        p["batchId"]: sum(state["numRowsDroppedByWatermark"] for state in p["stateOperators"])
+        for p in query.recentProgress
+    }
+    if any(dropped.values()):
+        query.stop()
+        batches = ", ".join(str(b) for b, n in dropped.items() if n)
+        raise LateRowsDropped(
+            f"{sum(dropped.values())} cuisine counters of closed windows were dropped in micro-batch {batches}; "
+            "allow a longer delay, or use TimeWindows, which counts late files in the open window"
+        )
+
+
 def run_watermarked(counters: DataFrame, handler: ClosedWindows, checkpoint_dir: str) -> StreamingQuery:
-    """Run watermarked window counters over every available file (append mode)."""
+    """Run watermarked window counters over every available file (append mode).
+
+    Spark drops what belongs to windows that the watermark has closed.  The count of it is
+    read every second while the stream runs; the first loss stops it with
+    :class:`LateRowsDropped`.
+    """
     query = (
         counters.writeStream.outputMode("append")
         .foreachBatch(handler)
@@ -498,7 +513,9 @@ def run_watermarked(counters: DataFrame, handler: ClosedWindows, checkpoint_dir:
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    while not query.awaitTermination(1):
+        _stop_if_rows_were_dropped(query)
+    _stop_if_rows_were_dropped(query)
     return query
 
 

@@ -153,3 +153,41 @@ def test_window_assignment_matches_its_definition(spark):
                             expected.append((w, s, last, b, e))
     got = reduce(DataFrame.unionByName, frames).collect()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_exact_scores_are_the_nearest_double_in_any_order(spark):
+    """Made up: numbers whose sum as doubles depends on the order."""
+    import random
+    from fractions import Fraction
+
+    from palate.operators.stats import exact_group_stats
+
+    random.seed(8)
+    numbers = ["0.1", "0.2", "-7.25", "1E+20", "-1E20", "2.5", "1.5E-7", "0", "12345678901234567890123456789.000000001"]
+    rows = [(random.choice("AB"), random.choice(["Positive", "Negative", "Mixed"]), random.choice([*numbers, None])) for _ in range(500)]
+    want = {}
+    for name, label, points in rows:
+        total, negative, score = want.get(name, (0, 0, Fraction(0)))
+        signed = Fraction(points or 0) * {"Positive": 1, "Negative": -1}.get(label, 0)
+        want[name] = (total + 1, negative + (label == "Negative"), score + signed)
+    for parts in (1, 5):
+        frame = spark.createDataFrame(rows, "cuisine string, evaluation string, points string").repartition(parts)
+        got = {r[0]: tuple(r)[1:] for r in exact_group_stats(frame).collect()}
+        assert got == {k: (a, b, float(c)) for k, (a, b, c) in want.items()}
+
+
+def test_spellings_of_a_name_are_one_group(spark):
+    from palate.plans.ranking import rank_merged_names
+
+    names = ["Café"] * 3 + ["Café"] * 2 + [" CAFÉ\n"] * 2 + ["Thai"] * 2 + ["thai"] * 2 + [None] * 4 + [""] * 3 + ["  "]
+    rows = [(name, "Positive", 2) for name in names]
+    ranked = rank_merged_names(spark.createDataFrame(rows, "cuisine string, evaluation string, points long"))
+    assert [(r.cuisine, r.total_reviews) for r in ranked.collect() if r.total_reviews > 4] == [("Café", 7)]
+    stats = {r.cuisine: r.total_reviews for r in merged(spark, rows).collect()}
+    assert stats == {"Café": 7, "Thai": 4, None: 4, "": 4}
+
+
+def merged(spark, rows):
+    from palate.operators.stats import group_stats, merge_spellings
+
+    return merge_spellings(group_stats(spark.createDataFrame(rows, "cuisine string, evaluation string, points long")))
