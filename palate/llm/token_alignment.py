@@ -33,6 +33,7 @@ from palate.llm.tables import bound_batches, read_table, saved
 # Both tokenizers cut before a space that follows a text and precedes a visible character.
 # Texts with other spaces are taken whole.
 UNEVEN = f" [{SPACE}\x1c-\x1f]|^ | $"
+WORDS_AT_ONCE = 1 << 17
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -106,13 +107,21 @@ class Aligner:
         a = self.byte_bpe.encode_batch([f" {w}" for w in words], add_special_tokens=False)
         return [x.ids for x in a], self.pieces.encode(words, num_threads=1)
 
-    def align(self, texts: pa.Array) -> pa.RecordBatch:
+    def align(self, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         """Per text its measures, the digest of its groups, its distinct pairs and how
-        often each is linked.  Equal words are tokenised once."""
+        often each is linked, for some texts at a time.  Equal words are tokenised once."""
         words, word, edges = split_words(texts)
         a_ids, b_ids = (Lists(ids) for ids in self.tokens(words))
         joined = zip(words, a_ids.joined(self.a_bytes), b_ids.joined(self.b_bytes))
         exact = np.array([a == b == f" {w}".encode() for w, a, b in joined])
+        cuts = np.searchsorted(edges[:-1], np.arange(0, edges[-1], WORDS_AT_ONCE))
+        cuts = np.unique(np.append(cuts, len(texts)))
+        for first, last in zip(cuts, cuts[1:]):
+            some = edges[first : last + 1]
+            yield self._align(word[some[0] : some[-1]], some - some[0], exact, a_ids, b_ids)
+
+    def _align(self, word: np.ndarray, edges: np.ndarray, exact: np.ndarray, a_ids: Lists, b_ids: Lists) -> pa.RecordBatch:
+        texts = len(edges) - 1
         used = np.logical_and.reduceat(exact[word], edges[:-1])
         word = word[np.repeat(used, np.diff(edges))]
         edges = np.cumsum([0, *(np.diff(edges) * used)])
@@ -129,14 +138,14 @@ class Aligner:
         partners = np.diff(b_firsts)[groups[:-1]]
         links = np.concatenate([[0], np.cumsum(partners)])
         other = np.arange(links[-1]) - np.repeat(links[:-1] - b_firsts[groups[:-1]], partners)
-        text = np.repeat(np.arange(len(texts)), np.diff(links[a_edges]))
+        text = np.repeat(np.arange(texts), np.diff(links[a_edges]))
         keys = np.sort((text * len(self.a_sizes) + np.repeat(a, partners)) * len(self.b_sizes) + b[other])
         del other, text
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
         times = np.diff(np.append(first, len(keys)))
         text, pair = np.divmod(keys[first], len(self.a_sizes) * len(self.b_sizes))
         pairs = pair // len(self.b_sizes) << 32 | pair % len(self.b_sizes)
-        pair_edges = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+        pair_edges = np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)
 
         # The groups as text: each id with the sign after it.
         signs = np.empty(len(a) + len(b), dtype=np.int64)
@@ -165,12 +174,12 @@ def align_texts(docs: DataFrame, byte_bpe_file: str, piece_model_file: str) -> D
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = loaded(byte_bpe_file, piece_model_file)
         for rows in batches:
-            texts = rows.column("text")
+            texts, done = rows.column("text"), 0
             keys = pa.array([hashlib.sha256(t.as_py().encode()).digest() for t in texts], pa.binary())
-            found = aligner.align(texts)
-            yield pa.RecordBatch.from_arrays(
-                [keys, rows.column("copies"), *found.columns], ["digest", "copies", *found.schema.names]
-            )
+            for found in aligner.align(texts) if len(texts) else ():
+                own = [column.slice(done, found.num_rows) for column in (keys, rows.column("copies"))]
+                yield pa.RecordBatch.from_arrays([*own, *found.columns], ["digest", "copies", *found.schema.names])
+                done += found.num_rows
 
     columns = "digest binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
     texts = docs.where("text <> ''").groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
@@ -203,7 +212,7 @@ def align_tokenizers(docs: DataFrame, byte_bpe_file: str, piece_model_file: str,
     A null or empty text, and one whose tokens do not join to the text again, has no
     tokens: zeros and an empty digest.  Repeated rows and null ids are kept as they are.
     """
-    bound_batches(docs.sparkSession, 1 << 20)
+    bound_batches(docs.sparkSession, 2 << 20)
     aligned = saved(align_texts(docs, byte_bpe_file, piece_model_file), "aligned-texts")
     counts = saved(count_pairs(aligned), "counted-pairs")
     table = _most_frequent(counts, frequent_pairs).toArrow().sort_by("pair")
