@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -33,6 +34,8 @@ BREAK = "\v"
 # PATTERN always cuts before a space that follows a text and precedes a visible character.
 # Texts with other spaces, or with BREAK, are encoded whole.
 UNEVEN = f" [{SPACE}]|^ | $|{BREAK}"
+# Matching PATTERN against white space of some 100,000 characters can fail.
+LONG_SPACE = re.compile(f"[{SPACE}]{{50000,}}")
 
 
 class TextEncoder:
@@ -56,7 +59,15 @@ class TextEncoder:
         self.separator = ranks[BREAK.encode()]
 
     def whole(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype=np.int32)
+        """Ids of a text.  PATTERN takes white space as one part, but for the last character
+        of it before a visible one; very long ones are cut out that way beforehand."""
+        ids, done = [], 0
+        for space in LONG_SPACE.finditer(text) if len(text) >= 50_000 else ():
+            end = space.end() - (space.end() < len(text))
+            ids += self.encoding.encode(text[done : space.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[space.start() : end])
+            done = end
+        return np.array(ids + self.encoding.encode(text[done:], allowed_special="all"), dtype=np.int32)
 
     def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, each with a space before it, and the edges between words."""
@@ -72,6 +83,8 @@ class TextEncoder:
         texts = pc.fill_null(texts, "")
         uneven = pc.or_(pc.match_substring_regex(texts, UNEVEN), pc.match_substring(texts, self.end_of_text))
         uneven = uneven.to_numpy(zero_copy_only=False)
+        for i in np.flatnonzero(pc.utf8_length(texts).to_numpy() >= 50_000):
+            uneven[i] |= LONG_SPACE.search(texts[i].as_py()) is not None
         rows = np.arange(len(texts))
         single = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32)), texts)
         split = pc.split_pattern(texts, " ")

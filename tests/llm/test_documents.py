@@ -208,3 +208,14 @@ def test_a_long_value_is_judged_by_all_of_it():
     start = "0" * 5000
     plain, mixed = (secret_scan.describe(t, 0, len(t), None, frozenset()) for t in (start, start + "aB3/" * 5000))
     assert plain[2] == 0 and mixed[2] > 1
+
+
+def test_very_long_white_space_is_encoded_like_any_other():
+    """Made up: white space of a million characters, whose ids the tokenizer file gives."""
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(RANKS.replace("tiktoken", "json"))
+    blank, lines = " " * 1_000_000, "\n" * 200_000
+    texts = [blank, f"a{blank}b", f"a{lines}b", f"{lines}{blank}.", f"x {lines}", f"a b{lines}"]
+    ids = packing.TextEncoder(RANKS).encode(pa.array(texts), 0).to_pylist()
+    assert ids == [[*whole.encode(t, add_special_tokens=False).ids, 0] for t in texts]
