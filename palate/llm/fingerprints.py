@@ -1,10 +1,11 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of words weighted by their counts.  Each occurrence of a word has its own
-hash, made from the word and the occurrence's number in the text, so a word with weight w
-takes part w times.  Every sample orders all occurrences by a hash of its own and keeps the
-smallest.  That minimum is equal in two texts with a probability equal to their generalised
-Jaccard similarity, sum(min(w)) / sum(max(w)), and the share of equal samples estimates it.
+A text is a bag of words weighted by their counts.  For every sample, each distinct word draws
+two gamma-distributed numbers and a uniform one from hashes of the word, the same in every
+text.  With the word's weight they give a step that is at most the weight, and a score; the
+word and step with the smallest score are the sample.  Samples of two texts are equal with a
+probability equal to the texts' generalised Jaccard similarity, sum(min(w)) / sum(max(w)), so
+the share of equal samples estimates it.
 """
 
 from __future__ import annotations
@@ -47,12 +48,33 @@ def _digits(number: Column, count: int) -> Column:
     return F.substring(F.hex(number.bitwiseAND(F.lit(high - 1)).bitwiseOR(F.lit(high))), 2, count)
 
 
+def _uniform(drawn: Column, part: int) -> Column:
+    """One of three numbers between 0 and 1 (both excluded) in a 64-bit hash."""
+    steps = 1 << 21
+    return (F.shiftrightunsigned(drawn, 21 * part).bitwiseAND(F.lit(steps - 1)) + F.lit(0.5)) / F.lit(float(steps))
+
+
+def _score(word: Column, log_weight: Column, sample: Column) -> Column:
+    """A word's score in a sample.  The weight only decides the step, so that equal scores
+    mean the same word and step."""
+    one, two = (F.xxhash64(word, sample, F.lit(i)) for i in range(2))
+    gamma = -F.ln(_uniform(one, 0) * _uniform(one, 1))
+    log_gamma = F.ln(-F.ln(_uniform(one, 2) * _uniform(two, 0)))
+    shift = _uniform(two, 1)
+    step = F.floor(log_weight / gamma + shift)
+    return log_gamma - gamma * (step - shift + 1)
+
+
+# Samples computed from one row.  Many more make generated code too long to be compiled.
+BLOCK = 8
+
+
 def fingerprints(docs: DataFrame, keys: Sequence[str], texts: dict[str, str], samples: int = 64) -> DataFrame:
     """``keys`` and one fingerprint per entry of ``texts`` (its name: the text's column).
 
     A fingerprint is the number of words and then the samples in order, apart by spaces:
-    two hexadecimal digits for the sample's number and four for its value.  At most 256
-    samples.  Equal texts have equal fingerprints, and texts with different numbers of words
+    two hexadecimal digits for the sample's number and four for its value.  ``samples`` is a
+    multiple of 8 and at most 256.  Equal texts have equal fingerprints, and texts with different numbers of words
     different ones; null is an empty text.  ``keys`` identify a row: rows that repeat with
     the same texts give one row.
     """
@@ -62,21 +84,32 @@ def fingerprints(docs: DataFrame, keys: Sequence[str], texts: dict[str, str], sa
         ))
 
     words = F.flatten(F.array(*[words_of(i, text) for i, text in enumerate(texts.values())]))
-    occurrences = (
-        docs.select(*keys, F.explode(words).alias("_term"))
-        .select(*keys, "_term", F.explode(F.sequence(F.lit(1), F.col("_term.weight"))).alias("_number"))
-        .select(*keys, F.col("_term.text").alias("_text"), F.xxhash64("_term.word", "_number").alias("_occurrence"))
+    terms = docs.select(*keys, F.explode(words).alias("_term")).select(
+        *keys,
+        F.col("_term.text").alias("_text"),
+        F.col("_term.word").alias("_word"),
+        F.col("_term.weight").alias("_weight"),
+        F.ln("_term.weight").alias("_log_weight"),
+        F.explode(F.sequence(F.lit(0), F.lit(samples - BLOCK), F.lit(BLOCK))).alias("_first"),
     )
-    smallest = occurrences.groupBy(*keys, "_text").agg(
-        F.count(F.lit(1)).cast("string").alias("_words"),
-        *[F.min(F.xxhash64("_occurrence", F.lit(i))).alias(f"_sample{i}") for i in range(samples)],
+    numbers = [F.col("_first") + i for i in range(BLOCK)]
+    smallest = terms.groupBy(*keys, "_text", "_first").agg(
+        F.sum("_weight").cast("string").alias("_words"),
+        *[F.min(_score(F.col("_word"), F.col("_log_weight"), n)).alias(f"_sample{i}") for i, n in enumerate(numbers)],
     )
-    listed = F.lower(F.concat_ws(" ", "_words", *[
-        F.concat(F.lit(f"{i:02x}"), _digits(F.col(f"_sample{i}"), 4)) for i in range(samples)
+    listed = F.lower(F.concat_ws(" ", *[
+        F.concat(_digits(n.cast("bigint"), 2), _digits(F.xxhash64(f"_sample{i}"), 4)) for i, n in enumerate(numbers)
     ]))
-    return smallest.select(*keys, "_text", listed.alias("_print")).groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_text") == i, F.col("_print"))).alias(name) for i, name in enumerate(texts)]
-    )
+
+    def of_text(i: int, value: Column) -> Column:
+        return F.when(F.col("_text") == i, value)
+
+    return smallest.withColumn("_samples", listed).groupBy(*keys).agg(*[
+        F.concat_ws(
+            " ", F.max(of_text(i, F.col("_words"))), F.sort_array(F.collect_list(of_text(i, F.col("_samples"))))
+        ).alias(name)
+        for i, name in enumerate(texts)
+    ])
 
 
 def likeness(a: Column, b: Column) -> Column:
