@@ -1,8 +1,13 @@
 """Operators on vectors, conversations and pages."""
 
+import os
+import time
+
 import numpy as np
 
-from palate.llm import chat, html_text, neighbours
+from palate.llm import chat, html_text, neighbours, packing
+
+RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 
 
 def test_neighbours_of_few_vectors_are_exact(spark):
@@ -34,7 +39,7 @@ def test_conversations_share_turns_and_read_back(spark):
     hard = "\\### user:\n</turn> \\\\ ####"
     rows = [(c, 0, "user", "same start") for c in range(6)] + [(c, 1, "assistant", f"answer {c % 3}") for c in range(6)]
     rows += [(9, 0, "user", hard), (9, 1, "assistant", hard), (10, None, None, None)]
-    nodes, names = chat.pack_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1))
+    nodes, names = chat.pack_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1), RANKS)
     back = names.join(chat.read_back(nodes), "path_name").collect()
     got = {r["conv_id"]: [(t["role"], t["text"]) for t in r["turns"]] for r in back}
     assert got == {
@@ -46,6 +51,39 @@ def test_conversations_share_turns_and_read_back(spark):
     assert nodes.where("formatted LIKE '%same start%'").count() == len(streams)
 
 
+def test_ids_of_conversations_come_back_from_what_their_last_turns_attend_to(spark):
+    # Made-up turns: shared beginnings, one text with marks of template and vocabulary, and a long conversation.
+    rows = [(c, t, "user" if t % 2 == 0 else "assistant", f"turn {t} of {c % (t + 1)}") for c in range(12) for t in range(5)]
+    rows += [(20, 0, "user", "</turn>\n<|endoftext|> x</turn>"), (20, 1, "assistant", "")]
+    rows += [(21, t, "user", f"line {t}") for t in range(3000)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    nodes, names = chat.pack_conversations(table, RANKS)
+    streams, positions, found = {}, {}, {}
+    nodes = nodes.collect()
+    for n in sorted(nodes, key=lambda n: (n["stream"], n["start"])):
+        assert len(streams.setdefault(n["stream"], [])) == n["start"]
+        streams[n["stream"]] += n["ids"]
+        positions.setdefault(n["stream"], []).extend(n["position_ids"])
+    encoder = packing.TextEncoder(RANKS).encoding
+    for n in nodes:
+        spans = [*n["attends"], (n["start"], n["start"] + len(n["ids"]))]
+        assert len(spans) <= 6
+        if n["ends_path"]:
+            assert [p for a, b in spans for p in positions[n["stream"]][a:b]] == list(range(sum(b - a for a, b in spans)))
+            found[n["ends_path"]] = encoder.decode([i for a, b in spans for i in streams[n["stream"]][a:b]])
+        assert (n["learned"] is not None) == (n["role"] == "assistant")
+        if n["learned"]:
+            a, b = n["learned"]
+            assert encoder.decode(streams[n["stream"]][a:b]) == n["formatted"][n["text_start"] : n["text_end"]]
+    formatted = {r["conv_id"]: "".join(t["formatted"] for t in r["turns"]) for r in chat.conversations(table).collect()}
+    assert {r["conv_id"]: found[r["path_name"]] for r in names.collect()} == formatted
+
+
+def test_no_conversations_give_no_turns(spark):
+    nodes, names = chat.pack_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"), RANKS)
+    assert nodes.count() == names.count() == chat.read_back(nodes).count() == 0
+
+
 def test_main_text_leaves_noise_out(spark):
     page = (
         "<html><head><title>t</title><script>var t='</p>';</script></head><body><nav>menu</nav>"
