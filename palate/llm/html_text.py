@@ -1,7 +1,9 @@
 """Main text of web pages.
 
-Marked-up noise (menus, forms, scripts, notices and so on) is skipped, unless it wraps the
-main element, and the text of ``article`` and ``main`` elements is kept as it is, also where other pages reprint it.
+Marked-up noise (menus, headers with the headlines in them, forms, scripts, notices and so on)
+is skipped, unless it wraps the main element.  The text of ``article`` and ``main`` elements is
+kept as it is, also where other pages reprint it; what stands in ``main`` beside a longer
+``article`` is not part of it.
 Pages without such an element are compared with all others of their host: every run of
 words is dealt by its hash, so that its copies meet wherever they stand, and runs that
 several pages hold are boilerplate.  The blocks' remaining words are the text.
@@ -31,6 +33,13 @@ NOISE_NAMES = re.compile(
     r"subscribe|comments?|replies|sidebar|menu|navigation|nav|breadcrumbs?|share|social|related|footer|header)(?:$|[\s_-])",
     re.I,
 )
+# Inside a main element, names such as "share-prices" are the article's own: only those made up
+# of noise and these words are noise.
+PARTS = re.compile(
+    r"(?:area|bar|block|bottom|box|buttons?|container|content|form|icons?|inner|items?|links?|lists?|media|outer|panel|"
+    r"posts?|section|slot|stories|story|top|unit|widget|wrap|wrapper|\d+)$",
+    re.I,
+)
 NOISE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
@@ -39,7 +48,8 @@ INLINE = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 TAG = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>script|style|textarea|title)\b.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[/!?a-z][^>]*>",
+    # As in browsers, a tag or quoted value that is never closed reaches to the end of the page.
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*(?:\"|$)|'[^']*(?:'|$)|[^'\">])*+)(?:>|$)|<[/!?][^>]*(?:>|$)",
     re.I | re.S,
 )
 # Start tags that end an open element whose end tag is left out: the elements that they
@@ -59,14 +69,25 @@ KEEPS_P = {"button", "table", "td", "th", "object", "template"}
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def _is_noise(name: str, rest: str) -> bool:
+def _is_noise_name(value: str, strict: bool) -> bool:
+    """Whether a class or id names noise; if ``strict``, only by all parts of a word."""
+    if not strict or not NOISE_NAMES.search(value):
+        return NOISE_NAMES.search(value) is not None
+    words = ([p for p in re.split("[_-]+", word) if p] for word in value.split())
+    return any(
+        any(map(NOISE_NAMES.search, parts)) and all(NOISE_NAMES.search(p) or PARTS.match(p) for p in parts)
+        for parts in words
+    )
+
+
+def _is_noise(name: str, rest: str, strict: bool) -> bool:
     if name in NOISE:
         return True
     if name in ("main", "html", "body"):
         return False
     for key, *values in NAMED.findall(rest) if rest else ():
         value = "".join(values)
-        if value.lower() in NOISE_ROLES if key.lower() == "role" else NOISE_NAMES.search(value):
+        if value.lower() in NOISE_ROLES if key.lower() == "role" else _is_noise_name(value, strict):
             return True
     return False
 
@@ -114,20 +135,28 @@ def element_ends(tags: list[re.Match], size: int) -> dict[int, tuple[int, int]]:
 
 def page_blocks(page: str | None) -> tuple[bool, list[str]]:
     """Whether the page has a main element, and the blocks of it, or else of the page."""
-    blocks: dict[bool, list[str]] = {True: [], False: []}
+    blocks: list[tuple[str, str]] = []  # the kind of main element around a block, and its text
     parts: list[str] = []
-    inside, at, has_main = 0, 0, False
+    at = 0
     page = page or ""
     tags = list(TAG.finditer(page))
     ends = element_ends(tags, len(page))
-    noise = {i for i in ends if _is_noise(tags[i]["name"].lower(), tags[i]["rest"])}
-    mains = sorted(i for i in ends if tags[i]["name"].lower() in MAIN and i not in noise)
+    names = {i: tags[i]["name"].lower() for i in ends}
+    inside = Counter()
+    noise: set[int] = set()
+    main_end = 0
+    for i in sorted(ends):
+        if _is_noise(names[i], tags[i]["rest"], strict=i < main_end):
+            noise.add(i)
+        elif names[i] in MAIN:
+            main_end = max(main_end, ends[i][0])
+    mains = sorted(i for i in ends if names[i] in MAIN and i not in noise)
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks[inside > 0].append(text)
+            blocks.append(("article" if inside["article"] else "main" if inside["main"] else "", text))
 
     place = 0
     while place < len(tags):
@@ -142,12 +171,15 @@ def page_blocks(page: str | None) -> tuple[bool, list[str]]:
         if name and name not in INLINE:
             flush()
             if name in MAIN:
-                has_main = True
-                inside = max(0, inside + (-1 if tag["close"] else 1))
+                inside[name] = max(0, inside[name] + (-1 if tag["close"] else 1))
         place += 1
     parts.append(page[at:])
     flush()
-    return has_main, blocks[has_main]
+    sizes = Counter()
+    for kind, text in blocks:
+        sizes[kind] += len(text)
+    wanted = {"article"} if sizes["article"] > sizes["main"] else MAIN if mains else {""}
+    return bool(mains), [text for kind, text in blocks if kind in wanted]
 
 
 def read_blocks(page: Column) -> Column:

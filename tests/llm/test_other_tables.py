@@ -108,6 +108,22 @@ def test_noise_without_an_end_tag_ends_with_its_element():
     assert html_text.page_blocks(page) == (False, ["one", "two", "three"])
 
 
+def test_unclosed_tags_and_quotes_take_time_in_proportion():
+    begun = time.monotonic()
+    for piece in ("<a ", "<a '>' ", "<a \"", "<", "</", "<!", "<p class=ad "):
+        assert html_text.page_blocks("<p>tale</p>" + piece * 100_000 + "\"")[1][0].startswith("tale")
+    assert time.monotonic() - begun < 20
+
+
+def test_names_inside_the_article_do_not_remove_its_text():
+    page = (
+        "<main><article><p class='share-prices'>one<p class='social-history'>two<div class='related-work'>three</div>"
+        "<div class='share-buttons'>post</div><div class='related'>next</div></article><section><h2>More</h2></section></main>"
+    )
+    assert html_text.page_blocks(page) == (True, ["one", "two", "three"])
+    assert html_text.page_blocks("<main><p>a long tale</p><article>teaser</article></main>") == (True, ["a long tale", "teaser"])
+
+
 def test_runs_that_pages_of_a_host_share_are_removed(spark):
     shared = "all rights reserved by the owners of this site since long ago"
     rows = [(i, "http://a.example/x", f"<p>only here: tale {i}</p><p>{shared}</p>") for i in range(8)]
