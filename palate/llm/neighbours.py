@@ -103,6 +103,16 @@ def _normal(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
+def distinct_rows(names: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Places of all rows but those that repeat an earlier one's name and vector."""
+    if len(np.unique(names)) == len(names):
+        return np.arange(len(names))
+    first: dict[tuple[int, bytes], int] = {}
+    for i, (name, vector) in enumerate(zip(names.tolist(), vectors)):
+        first.setdefault((name, vector.tobytes()), i)
+    return np.fromiter(first.values(), dtype=np.int64)
+
+
 def best_matches(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, names: np.ndarray, k: int) -> Iterator[tuple]:
     """``query, vector, score`` of each query's ``k`` best rows, ties to smaller ids.  A fast
     product preselects; the scores themselves don't depend on a row's place."""
@@ -131,7 +141,7 @@ def nearest(
     embedding) for each row whose vec_id is divisible by ``every``, itself excluded.
 
     ``sample`` bounds the vectors that the centroids are fitted on; every vector is
-    indexed.  Repeated ids count as one candidate each time they differ in score.
+    indexed.  Repeated rows are one candidate; rows that share an id but not the score are several.
     """
     spark = vectors.sparkSession
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
@@ -202,7 +212,9 @@ def nearest(
         asks = cell["is_query"].to_numpy()
         found = []
         if asks.any() and not asks.all():
-            found = list(best_matches(values[asks], names[asks], values[~asks], names[~asks], k))
+            held = np.flatnonzero(~asks)
+            held = held[distinct_rows(names[held], values[held])]
+            found = list(best_matches(values[asks], names[asks], values[held], names[held], k))
         query, name, score = zip(*found) if found else ((), (), ())
         return pa.table({
             "query_id": pa.array(query, pa.int64()),

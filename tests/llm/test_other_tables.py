@@ -26,6 +26,12 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert {r["query_id"] for r in got} == {0, 10, 20, 30}
 
 
+def test_repeated_rows_are_one_neighbour(spark):
+    rows = [(1, [1.0, 0.01])] * 6 + [(i, [1.0, i / 10]) for i in range(2, 9)] + [(10, [1.0, 0.0])] * 3
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), every=10).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in got) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+
+
 def test_graph_search_finds_the_nearest_centroid():
     random = np.random.default_rng(4)
     centroids = random.normal(size=(300, 16)).astype(np.float32)
