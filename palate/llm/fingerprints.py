@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from palate.llm.tables import WORD
+from palate.llm.tables import WORD, bound_batches
 
 
 def _let(value: Column, use) -> Column:
@@ -42,74 +45,89 @@ def weighted_words(text: Column) -> Column:
     return _let(words, runs)
 
 
-def _digits(number: Column, count: int) -> Column:
-    """The last ``count`` hexadecimal digits of a bigint."""
-    high = 1 << (4 * count)
-    return F.substring(F.hex(number.bitwiseAND(F.lit(high - 1)).bitwiseOR(F.lit(high))), 2, count)
+# Distinct words that are scored at once, which bounds the memory for texts of any length.
+CHUNK = 4096
 
 
-def _uniform(drawn: Column, part: int) -> Column:
-    """One of three numbers between 0 and 1 (both excluded) in a 64-bit hash."""
-    steps = 1 << 21
-    return (F.shiftrightunsigned(drawn, 21 * part).bitwiseAND(F.lit(steps - 1)) + F.lit(0.5)) / F.lit(float(steps))
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Well-mixed 64-bit hashes of unsigned 64-bit numbers."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
 
 
-def _score(word: Column, log_weight: Column, sample: Column) -> Column:
-    """A word's score in a sample.  The weight only decides the step, so that equal scores
-    mean the same word and step."""
-    one, two = (F.xxhash64(word, sample, F.lit(i)) for i in range(2))
-    gamma = -F.ln(_uniform(one, 0) * _uniform(one, 1))
-    log_gamma = F.ln(-F.ln(_uniform(one, 2) * _uniform(two, 0)))
+def _uniform(drawn: np.ndarray, part: int) -> np.ndarray:
+    """One of three numbers between 0 and 1 (both excluded) in 64-bit hashes."""
+    return ((drawn >> np.uint64(21 * part) & np.uint64((1 << 21) - 1)) + 0.5) / (1 << 21)
+
+
+def scores(words: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
+    """Each word's score in each sample.  The weight only decides the step, so that equal
+    scores mean the same word and step."""
+    seeds = _mixed(np.arange(1, 2 * samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    one, two = (_mixed(words[:, None] ^ part) for part in (seeds[:samples], seeds[samples:]))
+    gamma = -np.log(_uniform(one, 0) * _uniform(one, 1))
+    log_gamma = np.log(-np.log(_uniform(one, 2) * _uniform(two, 0)))
     shift = _uniform(two, 1)
-    step = F.floor(log_weight / gamma + shift)
+    step = np.floor(np.log(weights)[:, None] / gamma + shift)
     return log_gamma - gamma * (step - shift + 1)
 
 
-# Samples computed from one row.  Many more make generated code too long to be compiled.
-BLOCK = 8
+def smallest_scores(words: np.ndarray, weights: np.ndarray, edges: np.ndarray, samples: int) -> np.ndarray:
+    """The samples of texts whose words lie between ``edges``; every text has a word."""
+    least = np.full((len(edges) - 1, samples), np.inf)
+    for at in range(0, len(words), CHUNK):
+        end = min(at + CHUNK, len(words))
+        first, last = np.searchsorted(edges, at, "right") - 1, np.searchsorted(edges, end, "left")
+        starts = np.maximum(edges[first:last], at) - at
+        found = np.minimum.reduceat(scores(words[at:end], weights[at:end], samples), starts, axis=0)
+        least[first:last] = np.minimum(least[first:last], found)
+    return least
+
+
+def _printed(terms: pa.ListArray, samples: int) -> pa.Array:
+    """Fingerprints of texts, each given as its distinct words' hashes and weights."""
+    if not len(terms):
+        return pa.array([], pa.string())
+    edges = terms.offsets.to_numpy().astype(np.int64)
+    edges -= edges[0]
+    flat = terms.flatten()
+    words, weights = flat.field("word").to_numpy().view(np.uint64), flat.field("weight").to_numpy()
+    # Single precision hides how processors differ in a logarithm's last digit.
+    least = smallest_scores(words, weights, edges, samples).astype(np.float32).view(np.uint32)
+    values = (_mixed(least.astype(np.uint64)) & np.uint64(0xFFFF)).tolist()
+    totals = np.add.reduceat(weights, edges[:-1]).tolist()
+    return pa.array([
+        " ".join([str(total), *(f"{i:02x}{value:04x}" for i, value in enumerate(row))])
+        for total, row in zip(totals, values)
+    ])
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str], texts: dict[str, str], samples: int = 64) -> DataFrame:
-    """``keys`` and one fingerprint per entry of ``texts`` (its name: the text's column).
+    """``keys`` and one fingerprint per entry of ``texts`` (its name: the text's column), for
+    every row of ``docs``, repeated ones and those with null keys included.
 
     A fingerprint is the number of words and then the samples in order, apart by spaces:
-    two hexadecimal digits for the sample's number and four for its value.  ``samples`` is a
-    multiple of 8 and at most 256.  Equal texts have equal fingerprints, and texts with different numbers of words
-    different ones; null is an empty text.  ``keys`` identify a row: rows that repeat with
-    the same texts give one row.
+    two hexadecimal digits for the sample's number and four for its value.  At most 256
+    samples.  Equal texts have equal fingerprints, and texts with different numbers of words
+    different ones; null is an empty text.
     """
-    def words_of(i: int, text: str) -> Column:
+    bound_batches(docs.sparkSession)
+
+    def terms_of(text: str) -> Column:
         return F.transform(weighted_words(F.col(text)), lambda w: F.struct(
-            F.lit(i).alias("text"), F.xxhash64(w["word"]).alias("word"), w["weight"].alias("weight")
+            F.xxhash64(w["word"]).alias("word"), w["weight"].cast("bigint").alias("weight")
         ))
 
-    words = F.flatten(F.array(*[words_of(i, text) for i, text in enumerate(texts.values())]))
-    terms = docs.select(*keys, F.explode(words).alias("_term")).select(
-        *keys,
-        F.col("_term.text").alias("_text"),
-        F.col("_term.word").alias("_word"),
-        F.col("_term.weight").alias("_weight"),
-        F.ln("_term.weight").alias("_log_weight"),
-        F.explode(F.sequence(F.lit(0), F.lit(samples - BLOCK), F.lit(BLOCK))).alias("_first"),
-    )
-    numbers = [F.col("_first") + i for i in range(BLOCK)]
-    smallest = terms.groupBy(*keys, "_text", "_first").agg(
-        F.sum("_weight").cast("string").alias("_words"),
-        *[F.min(_score(F.col("_word"), F.col("_log_weight"), n)).alias(f"_sample{i}") for i, n in enumerate(numbers)],
-    )
-    listed = F.lower(F.concat_ws(" ", *[
-        F.concat(_digits(n.cast("bigint"), 2), _digits(F.xxhash64(f"_sample{i}"), 4)) for i, n in enumerate(numbers)
-    ]))
-
-    def of_text(i: int, value: Column) -> Column:
-        return F.when(F.col("_text") == i, value)
-
-    return smallest.withColumn("_samples", listed).groupBy(*keys).agg(*[
-        F.concat_ws(
-            " ", F.max(of_text(i, F.col("_words"))), F.sort_array(F.collect_list(of_text(i, F.col("_samples"))))
-        ).alias(name)
-        for i, name in enumerate(texts)
-    ])
+    terms = docs.select(*keys, *[terms_of(text).alias(name) for name, text in texts.items()])
+    fields = [terms.schema[key] for key in keys] + [T.StructField(name, T.StringType()) for name in texts]
+
+    def sample(batches):
+        for batch in batches:
+            prints = [_printed(batch.column(name), samples) for name in texts]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), *prints], [*keys, *texts])
+
+    return terms.mapInArrow(sample, T.StructType(fields))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -102,6 +102,21 @@ def test_equal_texts_have_equal_fingerprints(spark, odd):
     assert got[0] == got[1] == got[2] and got[3] == got[4] != got[5] and len(got) == 10
 
 
+def test_repeated_rows_and_rows_without_an_id_keep_their_fingerprints(spark, odd):
+    rows = frame(spark, [(1, "a b", None, None, 0)] * 3 + [(None, "a b", None, None, 0)])
+    got = [r["f"] for r in fingerprints.fingerprints(rows, ["doc_id"], {"f": "text"}).collect()]
+    assert len(got) == 4 and len(set(got)) == 1
+    assert fingerprints.fingerprints(odd.limit(0), ["doc_id"], {"f": "text"}).count() == 0
+
+
+def test_samples_do_not_depend_on_how_words_are_chunked():
+    words, weights = np.arange(1, 10_001, dtype=np.uint64), np.arange(10_000) % 7 + 1
+    edges = np.array([0, 1, 4096, 4097, 9000, 10_000])
+    whole = fingerprints.scores(words, weights, 8)
+    want = [whole[a:b].min(axis=0) for a, b in zip(edges, edges[1:])]
+    assert np.allclose(fingerprints.smallest_scores(words, weights, edges, 8), want)
+
+
 def test_simhash_groups_equal_brute_force(spark, odd):
     def plain(text):
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
