@@ -10,7 +10,9 @@ Handlers differ in their scope:
   batches, from per-batch counters kept in a :class:`BatchRing`;
 * :class:`Cumulative` -- everything received so far, from running totals;
 * :class:`TimeWindows` -- windows of file arrival time, closed once a later
-  file arrives or the input ends.
+  file arrives or the input ends;
+* :class:`BacklogWindows` -- rankings of batch windows for streams that take many waiting
+  files at a time, each still with its own number.
 
 Each handler turns the micro-batch into reviews (``prepare``), aggregates it
 into per-cuisine counters, and for every scope that completes calls
@@ -32,7 +34,7 @@ from palate.functions.labels import NEGATIVE, POSITIVE
 from palate.functions.schema import RANKED_FIELDS
 from palate.operators.scope import DEFAULT_MAX_NEGATIVE_RATIO, rank_cuisines, scope_profile, scope_summary
 from palate.operators.stats import STAT_COLUMNS, counters, merge_stats
-from palate.operators.windows import assign_time_windows
+from palate.operators.windows import assign_batch_windows, assign_time_windows
 from palate.sources.json_lines import parse_review_lines
 from palate.sources.sinks import write_ranking_text
 from palate.streaming.state import BatchRing
@@ -422,6 +424,66 @@ class TimeWindows:
                 window.unpersist()
 
 
+def _rank_each(stats: DataFrame, scope: str, max_negative_ratio: float) -> DataFrame:
+    """The ranking of every scope of ``stats`` (persisted), all by the same jobs."""
+    return rank_cuisines(stats, max_negative_ratio, (scope,), groups=stats.count())
+
+
+def _replace_folders(out: DataFrame, result_dir: str, scope: str) -> None:
+    """Replace ``<result_dir>/<scope>=<value>`` for every value in ``out``, and no other folder."""
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(scope).parquet(result_dir)
+
+
+class BacklogWindows:
+    """The rankings of :class:`BatchWindows` for a stream that takes many numbered batches at
+    a time (see :meth:`palate.streaming.replay.Replay.announce_together`).
+
+    The cost of a micro-batch hardly depends on its size, so a backlog of small files is
+    worked off much faster in few of them.  Every batch keeps its number and its own
+    counters; all windows that end among the batches are ranked together and each replaces
+    ``<result_dir>/window_end=<e>``.  State is the counters of the last ``W - 1`` batches, in a
+    two-slot ring, so that a repeated micro-batch finds what it began with.
+    """
+
+    STATE_SCHEMA = f"number BIGINT, {PARTIALS_SCHEMA}"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        result_dir: str,
+        window_batches: int,
+        slide_batches: int,
+        max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO,
+        prepare: Prepare = reviews_as_is,
+    ):
+        if window_batches < 1 or slide_batches < 1:
+            raise ValueError("window and slide must be at least one batch")
+        self.ring = BatchRing(spark, f"{state_dir.rstrip('/')}/last_batches", 2, self.STATE_SCHEMA)
+        self.result_dir = result_dir.rstrip("/")
+        self.window_batches = window_batches
+        self.slide_batches = slide_batches
+        self.max_negative_ratio = max_negative_ratio
+        self.prepare = prepare
+
+    def __call__(self, batches: DataFrame, batch_id: int, arrived: range) -> None:
+        """``batches`` holds the rows of the batches ``arrived``, with their ``batch_no``."""
+        found = _counters(self.prepare(batches, batch_id), ("batch_no",)).persist()
+        counted = _reject_bad(found, batch_id).withColumnRenamed("batch_no", "number")
+        if batch_id > 0:
+            counted = self.ring.read(batch_id - 1, batch_id - 1).drop("batch_no").unionByName(counted)
+        last = arrived[-1]
+        ends = assign_batch_windows(counted, self.window_batches, self.slide_batches, "number", last)
+        windows = merge_stats(ends.where(F.col("window_end") >= arrived[0]), ("window_end",)).persist()
+        try:
+            self.ring.write(counted.where(F.col("number") > last - self.window_batches + 1), batch_id)
+            _replace_folders(_rank_each(windows, "window_end", self.max_negative_ratio), self.result_dir, "window_end")
+        finally:
+            windows.unpersist()
+            found.unpersist()
+
+
 class BatchLines:
     """Record the raw lines of every micro-batch of a text file stream.
 
