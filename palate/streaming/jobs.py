@@ -11,8 +11,8 @@ Handlers differ in their scope:
 * :class:`Cumulative` -- everything received so far, from running totals;
 * :class:`TimeWindows` -- windows of file arrival time, closed once a later
   file arrives or the input ends;
-* :class:`BacklogWindows` -- rankings of batch windows for streams that take many waiting
-  files at a time, each still with its own number.
+* :class:`BacklogWindows`, :class:`BacklogTimeWindows` -- rankings of the same windows for
+  streams that take many waiting files at a time, each still with its own number.
 
 Each handler turns the micro-batch into reviews (``prepare``), aggregates it
 into per-cuisine counters, and for every scope that completes calls
@@ -47,6 +47,7 @@ PARTIALS_SCHEMA = (
     "cuisine STRING, total_reviews BIGINT, negative_reviews BIGINT, score BIGINT, batch_no BIGINT"
 )
 BAD_COLUMN = "_bad"
+RANKED_COLUMNS = ("cuisine", *STAT_COLUMNS, "avg_points", "rank")
 
 
 # --- turning a micro-batch into reviews -------------------------------------------
@@ -371,7 +372,7 @@ class TimeWindows:
         clock = self.spark.sql("SELECT * FROM VALUES (CAST(:now AS BIGINT)) AS t(clock)", {"now": now})
         self.clock.write(clock, batch_id)
         self._last_batch, self._last_clock = batch_id, now
-        if now is not None and previous is not None and self._a_close_between(previous, now):
+        if now is not None and self._a_close_between(previous, now):
             self._close(batch_id, after=previous, upto=now)
 
     def _add(self, counters: DataFrame, batch_id: int, previous: int | None) -> None:
@@ -383,11 +384,13 @@ class TimeWindows:
             counters = _few_parts(merge_stats(carried.unionByName(counters), ("window_key",)), self._groups)
         self.open_windows.write(counters, batch_id)
 
-    def _a_close_between(self, after: int, upto: int) -> bool:
+    def _a_close_between(self, after: int | None, upto: int) -> bool:
         """Whether some window closes in ``(after, upto]`` (microseconds):
         closing times are ``k * slide + length + lateness``.  A row always
         lies before the end of its windows, so nothing closes on the first
         clock reading."""
+        if after is None:
+            return False
         slide, offset = self.slide * 1_000_000, (self.length + self.lateness) * 1_000_000
         return (upto - offset) // slide > (after - offset) // slide
 
@@ -403,13 +406,18 @@ class TimeWindows:
         if row is not None:
             self._close(row["batch_no"], after=row["clock"], upto=None)
 
-    def _close(self, batch_id: int, after: int | None, upto: int | None) -> None:
+    def _closing(self, batch_id: int, after: int | None, upto: int | None) -> DataFrame:
+        """Totals of the windows that close in ``(after, upto]``."""
         state = self.open_windows.read(batch_id, batch_id).drop("batch_no")
         closes = self._closes_at()
         if after is not None:
             state = state.where(closes > F.lit(after))
         if upto is not None:
             state = state.where(closes <= F.lit(upto))
+        return state
+
+    def _close(self, batch_id: int, after: int | None, upto: int | None) -> None:
+        state = self._closing(batch_id, after, upto)
         keys = sorted(r["window_key"] for r in state.select("window_key").distinct().collect())
         for key in keys:
             window = state.where(F.col("window_key") == key).drop("window_key").persist()
@@ -484,6 +492,47 @@ class BacklogWindows:
             found.unpersist()
 
 
+class BacklogTimeWindows(TimeWindows):
+    """The rankings of :class:`TimeWindows` for a stream that takes many files at a time, in
+    order of arrival.  All windows that close in a micro-batch are ranked together."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        result_dir: str,
+        max_negative_ratio: float = DEFAULT_MAX_NEGATIVE_RATIO,
+        length_seconds: int = 40,
+        slide_seconds: int | None = None,
+        prepare: Prepare = reviews_as_is,
+        lateness_seconds: int = 0,
+    ):
+        finish = ranking(max_negative_ratio)
+        super().__init__(spark, state_dir, result_dir, finish, length_seconds, slide_seconds, prepare, lateness_seconds)
+        self.max_negative_ratio = max_negative_ratio
+
+    def __call__(self, batches: DataFrame, batch_id: int, arrived: range | None = None) -> None:
+        super().__call__(batches, batch_id)
+
+    def _a_close_between(self, after: int | None, upto: int) -> bool:
+        """Among many files, the later ones may close windows of the first."""
+        return after is None or super()._a_close_between(after, upto)
+
+    def _close(self, batch_id: int, after: int | None, upto: int | None) -> None:
+        closing = self._closing(batch_id, after, upto).persist()
+        try:
+            ranked = _rank_each(closing, "window_key", self.max_negative_ratio)
+            out = ranked.select(
+                F.timestamp_seconds("window_key").alias("window_start"),
+                F.timestamp_seconds(F.col("window_key") + self.length).alias("window_end"),
+                *RANKED_COLUMNS,
+                F.col("window_key").alias("window"),
+            )
+            _replace_folders(out, self.result_dir, "window")
+        finally:
+            closing.unpersist()
+
+
 class BatchLines:
     """Record the raw lines of every micro-batch of a text file stream.
 
